@@ -32,9 +32,10 @@ def range_sorted(df: DataFrame, key: str, values: Sequence[str],
     """Rows range-partitioned and sorted by key, then values.
 
     A hot key may span several consecutive partitions; concatenating the
-    partitions in order still gives each key's rows in sorted order.
+    partitions in order still gives each key's rows in sorted order. The
+    partition count is explicit (default: the session's shuffle partitions) so
+    that adaptive execution keeps the writers parallel instead of merging them.
     """
     cols = [key, *values]
-    parts = (df.repartitionByRange(num_partitions, *cols) if num_partitions
-             else df.repartitionByRange(*cols))
-    return parts.sortWithinPartitions(*cols)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
