@@ -105,12 +105,14 @@ def approx_distinct_pin_codes(spark: SparkSession, tables: str) -> DataFrame:
     return plan.approx_distinct_pin_codes(_enrolments(spark, tables))
 
 
-def enrolment_pin_code_report(spark: SparkSession, csv_path: str, show: int = 0) -> DataFrame:
+def enrolment_pin_code_report(spark: SparkSession, csv_path: str, show: int = 0,
+                              null_value: str = "") -> DataFrame:
     """Distinct pin codes of an extract stored as CSV with a header row.
 
     With ``show`` the one-row result is printed as well.
     """
-    counts = plan.distinct_pin_codes(read_csv(spark, csv_path, ENROLMENT_SCHEMA, header=True))
+    counts = plan.distinct_pin_codes(read_csv(spark, csv_path, ENROLMENT_SCHEMA, header=True,
+                                               null_value=null_value))
     if show:
         counts.show(show, truncate=False)
     return counts

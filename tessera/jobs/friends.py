@@ -63,9 +63,10 @@ def friend_suggestions_top_k(spark: SparkSession, tables: str, out: str | None =
     return spark.read.parquet(out)
 
 
-def friend_recommendation_report(spark: SparkSession, edges_path: str, show: int = 0) -> DataFrame:
+def friend_recommendation_report(spark: SparkSession, edges_path: str, show: int = 0,
+                                 null_value: str = "") -> DataFrame:
     """Pair scores from a space-separated edge list, printed by score then n."""
-    report = plan.friend_recommendations(read_edges(spark, edges_path))
+    report = plan.friend_recommendations(read_edges(spark, edges_path, null_value))
     if show:
         report.orderBy(F.col("score").desc(), F.col("n").desc()).show(show, truncate=False)
     return report

@@ -36,14 +36,15 @@ def _parse_line(value, handle: bool = True):
 
 
 def secondary_sort_export(spark: SparkSession, csv_path: str, out: str,
-                          csv_out: str | None = None, num_partitions: int | None = None) -> DataFrame:
+                          csv_out: str | None = None, num_partitions: int | None = None,
+                          null_value: str = "") -> DataFrame:
     """Rows of each handle in one partition and file, sorted by time then id.
 
     Reads headerless CSV (handle, created_at, id), writes one text line per
     row to ``out`` (and the same partitions as CSV to ``csv_out``). Returns
     the written rows.
     """
-    posts = read_positional_csv(spark, csv_path, POST_COLUMNS, POST_TYPES)
+    posts = read_positional_csv(spark, csv_path, POST_COLUMNS, POST_TYPES, null_value=null_value)
     ordered = plan.secondary_sort(posts, "user_handle", ["created_at", "id"], num_partitions)
     write_text(ordered, out, ["user_handle", _ts_text("created_at"), "id"], sep=",")
     if csv_out:

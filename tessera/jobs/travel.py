@@ -100,16 +100,17 @@ cheapest_cars = _job(plan.cheapest_cars)
 cheapest_hotels = _job(plan.cheapest_hotels)
 
 
-def read_booking_export(spark: SparkSession, path: str) -> DataFrame:
+def read_booking_export(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """The agency's tab-separated export, fields named by position."""
     names = [c for c, _ in plan.BOOKING_COLUMNS]
     types = [t for _, t in plan.BOOKING_COLUMNS]
-    return read_positional_csv(spark, path, names, types, sep="\t")
+    return read_positional_csv(spark, path, names, types, sep="\t", null_value=null_value)
 
 
-def travel_bundle_report(spark: SparkSession, export_path: str, show: int = 0) -> DataFrame:
+def travel_bundle_report(spark: SparkSession, export_path: str, show: int = 0,
+                         null_value: str = "") -> DataFrame:
     """Cheapest flight x car x hotel combinations per route from a TSV export."""
-    bundles = plan.cheapest_bundles(read_booking_export(spark, export_path))
+    bundles = plan.cheapest_bundles(read_booking_export(spark, export_path, null_value))
     if show:
         bundles.show(show, truncate=False)
     return bundles

@@ -56,9 +56,15 @@ def read_documents(spark: SparkSession, path: str, relative_to: str | None = Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
-             sep: str = ",") -> DataFrame:
-    """Delimited text with quoted fields (``"a, b"``; ``""`` inside quotes is a quote)."""
+             sep: str = ",", null_value: str = "") -> DataFrame:
+    """Delimited text with quoted fields (``"a, b"``; ``""`` inside quotes is a quote).
+
+    ``null_value`` is the field text that stands for null. With the default
+    empty marker an empty field cannot be told from an empty string; files
+    written with a distinct marker (such as ``\\N``) keep both.
+    """
     return (spark.read
+            .option("nullValue", null_value)
             .option("header", header)
             .option("sep", sep)
             .option("quote", '"')
@@ -72,27 +78,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
 
 
 def read_positional_csv(spark: SparkSession, path: str, columns: Sequence[str],
-                        types: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
+                        types: Sequence[str] | None = None, sep: str = ",",
+                        null_value: str = "") -> DataFrame:
     """Headerless delimited text; the fields are named by position."""
     types = types or ["string"] * len(columns)
     schema = ", ".join(f"`{c}` {t}" for c, t in zip(columns, types))
-    return read_csv(spark, path, schema, header=False, sep=sep)
+    return read_csv(spark, path, schema, header=False, sep=sep, null_value=null_value)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False,
+             null_value: str = "") -> DataFrame:
     """Tab-separated text, with or without a header line."""
-    return read_csv(spark, path, schema, header=header, sep="\t")
+    return read_csv(spark, path, schema, header=header, sep="\t", null_value=null_value)
 
 
-def read_titles(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
+def read_titles(spark: SparkSession, path: str, id_type: str = "bigint",
+                null_value: str = "") -> DataFrame:
     """Pipe-separated ``id|title|...`` lines without header; the first two fields."""
-    df = read_csv(spark, path, f"item_id {id_type}, title string, _rest string", header=False, sep="|")
+    df = read_csv(spark, path, f"item_id {id_type}, title string, _rest string", header=False,
+                  sep="|", null_value=null_value)
     return df.select("item_id", "title")
 
 
-def read_edges(spark: SparkSession, path: str) -> DataFrame:
+def read_edges(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """A space-separated edge list ``src dst``."""
-    return read_csv(spark, path, "src bigint, dst bigint", header=False, sep=" ")
+    return read_csv(spark, path, "src bigint, dst bigint", header=False, sep=" ", null_value=null_value)
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:

@@ -51,9 +51,13 @@ def write_partitioned(df: DataFrame, key: str, path: str, cols: Sequence[Column
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",",
-              mode: str = "overwrite") -> None:
-    """Delimited output; fields holding the separator or quotes are quoted."""
+              mode: str = "overwrite", null_value: str = "") -> None:
+    """Delimited output; fields holding the separator or quotes are quoted.
+
+    Empty strings are written as ``""`` and nulls as ``null_value``.
+    """
     (df.write.mode(mode)
+     .option("nullValue", null_value)
      .option("header", header).option("sep", sep)
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
