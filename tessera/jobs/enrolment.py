@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import enrolment as plan
 from tessera.sources.readers import read_csv, read_table
+from tessera.sources.writers import show_report
 
 ENROLMENT_SCHEMA = (
     "registrar string, enrolment_agency string, state string, district string, "
@@ -113,6 +114,4 @@ def enrolment_pin_code_report(spark: SparkSession, csv_path: str, show: int = 0,
     """
     counts = plan.distinct_pin_codes(read_csv(spark, csv_path, ENROLMENT_SCHEMA, header=True,
                                                null_value=null_value))
-    if show:
-        counts.show(show, truncate=False)
-    return counts
+    return show_report(counts, show)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import friends as plan
 from tessera.sources.readers import read_edges, read_table
+from tessera.sources.writers import show_report
 
 FRIEND_ADJACENCY_SQL = "SELECT src, list(dst ORDER BY dst) AS neighbours FROM friend_edges GROUP BY src"
 
@@ -67,6 +68,4 @@ def friend_recommendation_report(spark: SparkSession, edges_path: str, show: int
                                  null_value: str = "") -> DataFrame:
     """Pair scores from a space-separated edge list, printed by score then n."""
     report = plan.friend_recommendations(read_edges(spark, edges_path, null_value))
-    if show:
-        report.orderBy(F.col("score").desc(), F.col("n").desc()).show(show, truncate=False)
-    return report
+    return show_report(report, show, [F.col("score").desc(), F.col("n").desc()])

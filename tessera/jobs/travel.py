@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import travel as plan
 from tessera.sources.readers import read_positional_csv, read_table
+from tessera.sources.writers import show_report
 
 _T = "travel_bookings"
 
@@ -111,6 +112,4 @@ def travel_bundle_report(spark: SparkSession, export_path: str, show: int = 0,
                          null_value: str = "") -> DataFrame:
     """Cheapest flight x car x hotel combinations per route from a TSV export."""
     bundles = plan.cheapest_bundles(read_booking_export(spark, export_path, null_value))
-    if show:
-        bundles.show(show, truncate=False)
-    return bundles
+    return show_report(bundles, show)

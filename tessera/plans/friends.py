@@ -26,7 +26,8 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 
 def _edge_counts(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
+    # Partitioned by src once; the per-src sizes in pairs_within reuse it.
+    return edges.repartition("src").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
 
 
 def common_friend_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

@@ -64,3 +64,19 @@ def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",",
      .option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(path))
+
+
+def show_report(df: DataFrame, n: int, order: Sequence[Column | str] = ()) -> DataFrame:
+    """Print the first ``n`` rows in ``order`` and return the same rows.
+
+    The result is checkpointed to the shared checkpoint folder first, so the
+    print and the caller's later use read one materialized copy instead of
+    running the report twice.
+    """
+    if not n:
+        return df
+    from tessera.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    (saved.orderBy(*order) if order else saved).show(n, truncate=False)
+    return saved
