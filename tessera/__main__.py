@@ -27,8 +27,10 @@ def table_jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or not getattr(fn, "__module__", "").startswith("tessera.jobs"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "tables"] and rest_optional:
                 jobs[name] = fn
     return jobs
 
