@@ -114,13 +114,16 @@ class LeaderboardStore:
     Each batch adds its own totals to the latest version and writes the next
     version; the table has one row per rated movie, so a batch costs the size
     of the batch plus the size of the catalogue, never a rescan of all ratings.
+    After each batch the leaderboard is republished to
+    ``<root>/leaderboard/batch_id=<id>``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, movies: DataFrame, m: float = 500.0):
+    def __init__(self, spark: SparkSession, root: str, movies: DataFrame, m: float = 500.0, k: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.movies = movies
         self.m = m
+        self.k = k
         self.log = _BatchLog(spark, self.root)
 
     def _totals_path(self, batch_id: int) -> str:
@@ -148,15 +151,25 @@ class LeaderboardStore:
                      .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
                           F.sum("rows").alias("rows")))
         batch.write.mode("overwrite").parquet(self._totals_path(batch_id))
+        totals = self.spark.read.parquet(self._totals_path(batch_id))
+        (best_per_decade(weighted_from_totals(self.movies, totals, self.m), self.k)
+         .write.mode("overwrite").parquet(f"{self.root}/leaderboard/batch_id={batch_id}"))
         self.log.record(batch_id)
         return True
 
-    def leaderboard(self, k: int = 1) -> DataFrame:
-        """The best movies per decade over every rating received so far."""
+    def leaderboard(self, k: int | None = None) -> DataFrame:
+        """The best movies per decade over every rating received so far.
+
+        With the store's own ``k`` this reads the copy published by the last
+        batch; another ``k`` is computed from the stored totals.
+        """
+        latest = self._latest()
+        if latest is not None and k in (None, self.k):
+            return self.spark.read.parquet(f"{self.root}/leaderboard/batch_id={latest}")
         totals = self.totals()
         if totals is None:
             totals = self.spark.createDataFrame([], "movie_id bigint, n bigint, total double, rows bigint")
-        return best_per_decade(weighted_from_totals(self.movies, totals, self.m), k)
+        return best_per_decade(weighted_from_totals(self.movies, totals, self.m), k or self.k)
 
 
 def start_leaderboard_stream(spark: SparkSession, input_dir: str, store: LeaderboardStore,

@@ -66,3 +66,30 @@ def test_leaderboard_batches_equal_one_pass(spark, scratch, data_dir):
     got = {r.decade: (r.movie_id, r.n) for r in store.leaderboard().collect()}
     want = {r.decade: (r.movie_id, r.n) for r in expected.collect()}
     assert got == want
+
+
+def test_leaderboard_fed_by_a_stream_resumes(spark, scratch, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    movies = spark.read.parquet(f"{tables}/movies.parquet")
+    ratings = spark.read.parquet(f"{tables}/movie_ratings.parquet")
+    store = incremental.LeaderboardStore(spark, f"{scratch}/board", movies)
+    inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
+    half = F.pmod(F.xxhash64("user_id", "movie_id", "rated_at"), F.lit(2))
+    ratings.filter(half == 0).write.parquet(f"{inbox}/part0")
+    incremental.start_leaderboard_stream(spark, f"{inbox}/part*", store, ckpt).awaitTermination()
+    ratings.filter(half == 1).write.parquet(f"{inbox}/part1")
+    incremental.start_leaderboard_stream(spark, f"{inbox}/part*", store, ckpt).awaitTermination()
+    incremental.start_leaderboard_stream(spark, f"{inbox}/part*", store, ckpt).awaitTermination()
+    want = {r.decade: (r.movie_id, r.n) for r in movie_plan.best_movie_per_decade(movies, ratings).collect()}
+    assert {r.decade: (r.movie_id, r.n) for r in store.leaderboard().collect()} == want
+
+
+def test_index_fed_by_a_stream(spark, scratch):
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index", buckets=4)
+    inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
+    spark.createDataFrame([("a", "cat dog")], "file_path string, content string").write.parquet(f"{inbox}/b0")
+    incremental.start_index_stream(spark, f"{inbox}/b*", store, ckpt).awaitTermination()
+    spark.createDataFrame([("a", "owl")], "file_path string, content string").write.parquet(f"{inbox}/b1")
+    incremental.start_index_stream(spark, f"{inbox}/b*", store, ckpt).awaitTermination()
+    assert [(r.term, [(p.file_path, p.tf) for p in r.postings]) for r in store.index().collect()] == [
+        ("owl", [("a", 1)])]
