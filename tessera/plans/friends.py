@@ -36,9 +36,14 @@ def common_friend_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE)
     One row per (common friend, a, b); ``links`` is the product of the two
     multiplicities in that friend's list.
     """
+    return _friend_pairs(edges, block_size).select(
+        "a", "b", (F.col("c_a") * F.col("c_b")).alias("links"))
+
+
+def _friend_pairs(edges: DataFrame, block_size: int) -> DataFrame:
     pairs = pairs_within(_edge_counts(edges), "src", "dst", ["c"], block_size)
     return pairs.select(F.col("dst_1").alias("a"), F.col("dst_2").alias("b"),
-                        (F.col("c_1") * F.col("c_2")).alias("links"))
+                        F.col("c_1").alias("c_a"), F.col("c_2").alias("c_b"))
 
 
 def _as_text_pair(a, b):
@@ -54,10 +59,11 @@ def _direct(edges: DataFrame) -> DataFrame:
 def friend_candidates(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The multiset of link rows ``f1, f2, link`` (ids as strings, f1 > f2)."""
     direct = _direct(edges).withColumn("link", F.lit(0))
-    mutual = (common_friend_pairs(edges, block_size)
-              .select(*_as_text_pair(F.col("a"), F.col("b")),
-                      F.explode(F.sequence(F.lit(1), F.col("links").cast("int"))).alias("_copy"))
-              .select("f1", "f2", F.lit(1).alias("link")))
+    # a listed c_a times and b listed c_b times give c_a * c_b link rows.
+    pairs = _friend_pairs(edges, block_size)
+    for c in ("c_a", "c_b"):
+        pairs = pairs.withColumn(c, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(c))))
+    mutual = pairs.select(*_as_text_pair(F.col("a"), F.col("b")), F.lit(1).alias("link"))
     return direct.unionByName(mutual)
 
 

@@ -138,7 +138,9 @@ def cheapest_bundles(bookings: DataFrame) -> DataFrame:
     cars = offers(cheapest_cars(bookings), ["car_price", "car_vendor"], "_c2")
     hotels = offers(cheapest_hotels(bookings), ["hotel_price", "hotel"], "_c3")
     combos = flights.join(cars, "route").join(hotels, "route")
-    copies = F.col("_c1") * F.col("_c2") * F.col("_c3")
-    return (combos.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
-            .select("route", "air_price", "airline", "car_price", "car_vendor",
-                    "hotel_price", "hotel"))
+    # One explode per side: each array is as long as that side's copies, and
+    # their product is the number of output rows.
+    for c in ("_c1", "_c2", "_c3"):
+        combos = combos.withColumn(c, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(c))))
+    return combos.select("route", "air_price", "airline", "car_price", "car_vendor",
+                         "hotel_price", "hotel")
