@@ -54,28 +54,41 @@ def _share(numerator, denominator):
     return F.try_divide(numerator.cast("double"), denominator.cast("double")) * F.lit(100.0)
 
 
-def state_gender_share(enrolments: DataFrame, gender: str = "M") -> DataFrame:
-    """``state, pct`` = ids generated for ``gender`` in the state / single-id rows overall."""
-    singles = enrolments.agg(F.count_if(F.col("ids_generated") == 1)).scalar()
+def _denominator(rows: DataFrame, denominator: str):
+    """Rows with exactly one id generated (``"singles"``), or all ids (``"sum"``)."""
+    if denominator == "singles":
+        return rows.agg(F.count_if(F.col("ids_generated") == 1)).scalar()
+    if denominator == "sum":
+        return rows.agg(F.sum("ids_generated")).scalar()
+    raise ValueError(f"denominator must be 'singles' or 'sum', not {denominator!r}")
+
+
+def state_gender_share(enrolments: DataFrame, gender: str = "M", denominator: str = "singles") -> DataFrame:
+    """``state, pct`` = ids generated for ``gender`` in the state / single-id rows overall.
+
+    ``denominator="sum"`` divides by all ids generated instead, a true percentage.
+    """
+    singles = _denominator(enrolments, denominator)
     sums = (enrolments.filter(F.col("gender") == gender)
             .groupBy("state").agg(F.sum("ids_generated").alias("_ids")))
     return sums.select("state", _share(F.col("_ids"), singles).alias("pct"))
 
 
-def top_states_by_share(enrolments: DataFrame, k: int = 3, gender: str = "M") -> DataFrame:
+def top_states_by_share(enrolments: DataFrame, k: int = 3, gender: str = "M",
+                        denominator: str = "singles") -> DataFrame:
     """The ``k`` states with the highest share; ties by state, nulls last."""
-    return top_k(state_gender_share(enrolments, gender),
+    return top_k(state_gender_share(enrolments, gender, denominator),
                  [F.col("pct").desc_nulls_last(), F.col("state").asc_nulls_last()], k)
 
 
 def district_share_in_top_states(enrolments: DataFrame, k: int = 3, gender: str = "F",
-                                 top_gender: str = "M") -> DataFrame:
+                                 top_gender: str = "M", denominator: str = "singles") -> DataFrame:
     """``state, district, pct`` over ``gender`` rows of the top states, one shared denominator."""
-    top = top_states_by_share(enrolments, k, top_gender).select("state")
+    top = top_states_by_share(enrolments, k, top_gender, denominator).select("state")
     # At most k rows, so broadcasting them is bounded.
     rows = (enrolments.filter(F.col("gender") == gender)
             .join(F.broadcast(top), "state", "left_semi"))
-    singles = rows.agg(F.count_if(F.col("ids_generated") == 1)).scalar()
+    singles = _denominator(rows, denominator)
     sums = rows.groupBy("state", "district").agg(F.sum("ids_generated").alias("_ids"))
     return sums.select("state", "district", _share(F.col("_ids"), singles).alias("pct"))
 

@@ -67,11 +67,13 @@ def friend_candidates(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
     return direct.unionByName(mutual)
 
 
-def friend_recommendations(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def friend_recommendations(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
+                           exclude_existing: bool = False) -> DataFrame:
     """``f1, f2, mutual, n, score`` with ``score = mutual / n`` over the link rows.
 
     Counts are summed without expanding the link rows: direct links and
-    per-friend link products are unioned and aggregated once.
+    per-friend link products are unioned and aggregated once. With
+    ``exclude_existing`` only pairs without a direct link are kept.
     """
     direct = _direct(edges).select("f1", "f2", F.lit(0).cast("bigint").alias("m"),
                                    F.lit(1).cast("bigint").alias("d"))
@@ -80,6 +82,8 @@ def friend_recommendations(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZ
                       F.col("links").cast("bigint").alias("m"), F.lit(0).cast("bigint").alias("d")))
     sums = direct.unionByName(mutual).groupBy("f1", "f2").agg(
         F.sum("m").alias("mutual"), F.sum(F.col("m") + F.col("d")).alias("n"))
+    if exclude_existing:
+        sums = sums.filter(F.col("mutual") == F.col("n"))
     return sums.select("f1", "f2", "mutual", "n",
                        (F.col("mutual").cast("double") / F.col("n").cast("double")).alias("score"))
 

@@ -112,19 +112,21 @@ def avg_trip_duration(bookings: DataFrame) -> DataFrame:
             .groupBy("destination").agg(F.avg(days).alias("avg_days")))
 
 
-def cheapest_flights(bookings: DataFrame) -> DataFrame:
-    return rows_at_minimum(bookings, "route", "air_price", ["airline"])
+def cheapest_flights(bookings: DataFrame, ignore_zero: bool = False) -> DataFrame:
+    """Rows at their route's lowest air price; routes whose lowest price is 0 drop
+    out, unless ``ignore_zero`` leaves zero prices out first."""
+    return rows_at_minimum(bookings, "route", "air_price", ["airline"], ignore_zero=ignore_zero)
 
 
-def cheapest_cars(bookings: DataFrame) -> DataFrame:
-    return rows_at_minimum(bookings, "route", "car_price", ["car_vendor"])
+def cheapest_cars(bookings: DataFrame, ignore_zero: bool = False) -> DataFrame:
+    return rows_at_minimum(bookings, "route", "car_price", ["car_vendor"], ignore_zero=ignore_zero)
 
 
-def cheapest_hotels(bookings: DataFrame) -> DataFrame:
-    return rows_at_minimum(bookings, "route", "hotel_price", ["hotel"])
+def cheapest_hotels(bookings: DataFrame, ignore_zero: bool = False) -> DataFrame:
+    return rows_at_minimum(bookings, "route", "hotel_price", ["hotel"], ignore_zero=ignore_zero)
 
 
-def cheapest_bundles(bookings: DataFrame) -> DataFrame:
+def cheapest_bundles(bookings: DataFrame, ignore_zero: bool = False) -> DataFrame:
     """Every combination of a cheapest flight, car and hotel row of each route.
 
     Each side is first reduced to its distinct offers with a multiplicity, so
@@ -134,9 +136,9 @@ def cheapest_bundles(bookings: DataFrame) -> DataFrame:
     def offers(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
         return df.groupBy("route", *cols).agg(F.count(F.lit(1)).alias(name))
 
-    flights = offers(cheapest_flights(bookings), ["air_price", "airline"], "_c1")
-    cars = offers(cheapest_cars(bookings), ["car_price", "car_vendor"], "_c2")
-    hotels = offers(cheapest_hotels(bookings), ["hotel_price", "hotel"], "_c3")
+    flights = offers(cheapest_flights(bookings, ignore_zero), ["air_price", "airline"], "_c1")
+    cars = offers(cheapest_cars(bookings, ignore_zero), ["car_price", "car_vendor"], "_c2")
+    hotels = offers(cheapest_hotels(bookings, ignore_zero), ["hotel_price", "hotel"], "_c3")
     combos = flights.join(cars, "route").join(hotels, "route")
     # One explode per side: each array is as long as that side's copies, and
     # their product is the number of output rows.
