@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import use_rocksdb_state
+
 from tessera.plans.sentiment import token_scores
 from tessera.sources.readers import POST_SCHEMA
 
@@ -32,8 +34,10 @@ def _score_batch(lexicon: DataFrame, table: str, tag: str | None):
 def start_sentiment_stream(spark: SparkSession, posts_dir: str, lexicon: DataFrame, table: str,
                            checkpoint: str, tag: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, rocksdb: bool = False) -> StreamingQuery:
     """Score each distinct (id, text) post arriving as JSON Lines in ``posts_dir``."""
+    if rocksdb:
+        use_rocksdb_state(spark)
     reader = spark.readStream.schema(POST_SCHEMA).format("json")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

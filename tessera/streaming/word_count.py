@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import use_rocksdb_state
+
 from tessera.functions.text import space_tokens
 
 
@@ -24,8 +26,10 @@ def _write_changes(table: str):
 
 def start_word_count_stream(spark: SparkSession, input_dir: str, table: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, rocksdb: bool = False) -> StreamingQuery:
     """Start counting tokens of every line of the files arriving in ``input_dir``."""
+    if rocksdb:
+        use_rocksdb_state(spark)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -93,3 +93,15 @@ def test_index_fed_by_a_stream(spark, scratch):
     incremental.start_index_stream(spark, f"{inbox}/b*", store, ckpt).awaitTermination()
     assert [(r.term, [(p.file_path, p.tf) for p in r.postings]) for r in store.index().collect()] == [
         ("owl", [("a", 1)])]
+
+
+def test_rocksdb_state_store(spark, scratch):
+    inbox, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    _write(inbox, "a.txt", "a b a")
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        query = word_count.start_word_count_stream(spark, inbox, table, ckpt, rocksdb=True)
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    assert dict(word_count.read_word_counts(spark, table).collect()) == {"a": 2, "b": 1}
