@@ -75,13 +75,16 @@ def friend_recommendations(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZ
     per-friend link products are unioned and aggregated once. With
     ``exclude_existing`` only pairs without a direct link are kept.
     """
-    direct = _direct(edges).select("f1", "f2", F.lit(0).cast("bigint").alias("m"),
-                                   F.lit(1).cast("bigint").alias("d"))
-    mutual = (common_friend_pairs(edges, block_size)
-              .select(*_as_text_pair(F.col("a"), F.col("b")),
-                      F.col("links").cast("bigint").alias("m"), F.lit(0).cast("bigint").alias("d")))
-    sums = direct.unionByName(mutual).groupBy("f1", "f2").agg(
-        F.sum("m").alias("mutual"), F.sum(F.col("m") + F.col("d")).alias("n"))
+    # Aggregate on the numeric pair (smaller shuffle keys); a pair is the same
+    # pair in either order, so the string order is applied afterwards.
+    direct = edges.filter(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"),
+        F.lit(0).cast("bigint").alias("m"), F.lit(1).cast("bigint").alias("d"))
+    mutual = common_friend_pairs(edges, block_size).select(
+        "a", "b", F.col("links").cast("bigint").alias("m"), F.lit(0).cast("bigint").alias("d"))
+    sums = (direct.unionByName(mutual).groupBy("a", "b")
+            .agg(F.sum("m").alias("mutual"), F.sum(F.col("m") + F.col("d")).alias("n"))
+            .select(*_as_text_pair(F.col("a"), F.col("b")), "mutual", "n"))
     if exclude_existing:
         sums = sums.filter(F.col("mutual") == F.col("n"))
     return sums.select("f1", "f2", "mutual", "n",
