@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the expected-result queries (DuckDB dialect)."""
 
 from __future__ import annotations
 

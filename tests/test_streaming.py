@@ -29,7 +29,7 @@ def test_word_count_stream_resumes_without_recounting(spark, scratch):
 def test_sentiment_stream_counts_redeliveries_once(spark, scratch):
     lexicon = spark.createDataFrame([("good", 2), ("bad", -1)], "word string, score int")
     inbox, table, ckpt = f"{scratch}/posts", f"{scratch}/scores", f"{scratch}/ckpt"
-    # Posts made up for the test; post 1 is delivered twice, in two rounds.
+    # Posts made up for the test; post 1 is delivered twice, in two deliveries.
     _write(inbox, "r1.json", '{"id": 1, "text": "good good #music"}\n{"id": 2, "text": "bad"}\n')
     sentiment.run_sentiment_stream(spark, inbox, lexicon, table, ckpt)
     _write(inbox, "r2.json", '{"id": 1, "text": "good good #music"}\n{"id": 3, "text": "good #Music"}\n')
