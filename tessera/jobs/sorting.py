@@ -28,11 +28,10 @@ def _ts_text(c: str):
     return F.date_format(F.col(c), TIMESTAMP_FORMAT)
 
 
-def _parse_line(value, handle: bool = True):
-    # handle,created_at,id ; the handle may itself contain commas.
-    pat = r"^(.*),([^,]*),([^,]*)$" if handle else r"^([^,]*),([^,]*)$"
-    groups = [F.regexp_extract(value, pat, i) for i in range(1, 4 if handle else 3)]
-    return groups
+def _parse_line(value):
+    """``handle,created_at,id`` back into fields; the handle may itself hold commas."""
+    pat = r"^(.*),([^,]*),([^,]*)$"
+    return [F.regexp_extract(value, pat, i) for i in (1, 2, 3)]
 
 
 def secondary_sort_export(spark: SparkSession, csv_path: str, out: str,

@@ -2,8 +2,6 @@ import datetime as dt
 import glob
 import os
 
-from pyspark.sql import functions as F
-
 from tessera.jobs import sorting as jobs
 from tessera.plans import sorting as plan
 from tessera.sources.writers import write_csv
@@ -63,4 +61,3 @@ def test_secondary_sort_export_round_trip(spark, scratch):
         assert keys == sorted(keys)
     assert len({line.split(",")[0] for f in glob.glob(f"{scratch}/out/part-*") for line in open(f)}) == 21
     assert spark.read.csv(f"{scratch}/csv").count() == posts.count()
-    assert F is not None
