@@ -45,3 +45,16 @@ def test_exclude_existing_friends(spark):
 def test_whitespace_terms(spark):
     corpus = spark.createDataFrame([("d", "cat\ndog  cat")], "file_path string, content string")
     assert rows(text.term_frequencies(corpus, split_whitespace=True)) == [("cat", "d", 2), ("dog", "d", 1)]
+
+
+def test_prior_choice(spark):
+    import pytest
+    movies_df = spark.createDataFrame([(1, "One (1995)", "A|B"), (2, "Two (1995)", "A")],
+                                      "movie_id long, title string, genres string")
+    ratings = spark.createDataFrame([(1, 1, 5.0), (2, 1, 4.0), (3, 2, 1.0)],
+                                    "user_id long, movie_id long, rating double")
+    by_groups = {r.movie_id: r.wr for r in movies.movie_weighted_ratings(movies_df, ratings, prior="groups").collect()}
+    assert by_groups[1] == pytest.approx(2 / 502 * 4.5 + 500 / 502 * (4.5 + 1.0) / 2)
+    credits = spark.createDataFrame([(1, "p|q"), (2, "p")], "movie_id long, cast string")
+    by_rows = {r.person: r.wr for r in movies.person_weighted_ratings(credits, ratings, prior="rows").collect()}
+    assert by_rows["q"] == pytest.approx(2 / 502 * 4.5 + 500 / 502 * 19 / 5)
