@@ -113,5 +113,5 @@ def enrolment_pin_code_report(spark: SparkSession, csv_path: str, show: int = 0,
     With ``show`` the one-row result is printed as well.
     """
     counts = plan.distinct_pin_codes(read_csv(spark, csv_path, ENROLMENT_SCHEMA, header=True,
-                                               null_value=null_value))
+                                               null_value=null_value, by_name=True))
     return show_report(counts, show)

@@ -56,13 +56,25 @@ def read_documents(spark: SparkSession, path: str, relative_to: str | None = Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
-             sep: str = ",", null_value: str = "") -> DataFrame:
+             sep: str = ",", null_value: str = "", by_name: bool = False) -> DataFrame:
     """Delimited text with quoted fields (``"a, b"``; ``""`` inside quotes is a quote).
 
     ``null_value`` is the field text that stands for null. With the default
     empty marker an empty field cannot be told from an empty string; files
     written with a distinct marker (such as ``\\N``) keep both.
+
+    A schema is applied to the fields by position. With ``by_name`` (and a
+    header) the schema's columns are instead looked up by their header names,
+    in any order, and fields that do not parse as their type become null.
     """
+    if by_name and header:
+        wanted = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        raw = _csv_reader(spark, header, sep, null_value).csv(path)
+        return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in wanted.fields])
+    return _csv_reader(spark, header, sep, null_value).schema(schema).csv(path)
+
+
+def _csv_reader(spark: SparkSession, header: bool, sep: str, null_value: str):
     return (spark.read
             .option("nullValue", null_value)
             .option("header", header)
@@ -72,9 +84,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
             .option("multiLine", False)
             .option("mode", "PERMISSIVE")
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .schema(schema)
-            .csv(path))
+            .option("timestampFormat", TIMESTAMP_FORMAT))
 
 
 def read_positional_csv(spark: SparkSession, path: str, columns: Sequence[str],

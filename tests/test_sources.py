@@ -64,3 +64,11 @@ def test_single_file_and_partitioned_sinks(spark, scratch):
     assert values == list(range(100))
     writers.write_partitioned(df, "k", f"{scratch}/by", ["v"])
     assert len(glob.glob(f"{scratch}/by/k=*")) == 7
+
+
+def test_csv_by_name_ignores_column_order(spark, scratch):
+    df = spark.createDataFrame([("x", 2, 1.5), ("y", None, 2.0)], "name string, n int, v double")
+    writers.write_csv(df.select("v", "name", "n"), f"{scratch}/c", header=True)
+    back = readers.read_csv(spark, f"{scratch}/c", "name string, n int", by_name=True)
+    assert back.columns == ["name", "n"]
+    assert sorted(back.collect()) == [("x", 2), ("y", None)]
