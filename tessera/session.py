@@ -48,23 +48,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must point at storage every executor can reach.
     When it is unset and the session runs in local mode, a fresh local folder
-    is created and recorded in the session so later calls agree.
+    is created and set as the context's checkpoint folder, so later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()  # chosen earlier in this application
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        master = context.master if context is not None else spark.conf.get("spark.master", "")
+        if context is None or not (master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder) before running")
-        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        return context.getCheckpointDir()
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session,
+    which reads the checkpoint folder from the session setting itself."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one run's files."""
     root = checkpoint_root(spark).rstrip("/")
