@@ -59,5 +59,9 @@ def test_secondary_sort_export_round_trip(spark, scratch):
     for f in glob.glob(f"{scratch}/out/part-*"):
         keys = [line.rstrip("\n").split(",") for line in open(f)]
         assert keys == sorted(keys)
-    assert len({line.split(",")[0] for f in glob.glob(f"{scratch}/out/part-*") for line in open(f)}) == 21
+    files_of = {}
+    for f in glob.glob(f"{scratch}/out/part-*"):
+        for line in open(f):
+            files_of.setdefault(line.split(",")[0], set()).add(f)
+    assert len(files_of) == 21 and all(len(fs) == 1 for fs in files_of.values())
     assert spark.read.csv(f"{scratch}/csv").count() == posts.count()
