@@ -49,6 +49,16 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     return changes.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
 
 
+def compact_word_counts(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Write the complete counts as a plain table (one row per word) to ``out``.
+
+    The change log stays the source of truth; a snapshot can be rebuilt at any
+    time and is what downstream readers without the latest-batch rule use.
+    """
+    read_word_counts(spark, table).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def run_word_count_stream(spark: SparkSession, input_dir: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file currently in ``input_dir`` and return the counts."""

@@ -24,6 +24,8 @@ def test_word_count_stream_resumes_without_recounting(spark, scratch):
     assert counts == {"x": 3, "y": 2, "z": 1, "": 1}
     # A restart with no new files changes nothing.
     assert dict(word_count.run_word_count_stream(spark, inbox, table, ckpt).collect()) == counts
+    snapshot = word_count.compact_word_counts(spark, table, f"{scratch}/snapshot")
+    assert dict(snapshot.collect()) == counts
 
 
 def test_sentiment_stream_counts_redeliveries_once(spark, scratch):
