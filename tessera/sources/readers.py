@@ -42,7 +42,8 @@ def read_documents(spark: SparkSession, path: str, relative_to: str | None = Non
     as they are known to the corpus (``shelf/doc.txt`` rather than a full URI).
     """
     df = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    file_path = F.col("_metadata.file_path")
+    # The metadata path is a URI: undo its percent-escapes (a literal "+" stays).
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if relative_to is not None:
         root = relative_to.rstrip("/")
         if "://" in root and not root.startswith("file:"):

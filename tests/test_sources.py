@@ -72,3 +72,11 @@ def test_csv_by_name_ignores_column_order(spark, scratch):
     back = readers.read_csv(spark, f"{scratch}/c", "name string, n int", by_name=True)
     assert back.columns == ["name", "n"]
     assert sorted(back.collect()) == [("x", 2), ("y", None)]
+
+
+def test_document_paths_keep_special_characters(spark, scratch):
+    os.makedirs(f"{scratch}/docs/sub dir")
+    with open(f"{scratch}/docs/sub dir/a b+c%d.txt", "w") as fh:
+        fh.write("x")
+    docs = dict(readers.read_documents(spark, f"{scratch}/docs", relative_to=f"{scratch}/docs").collect())
+    assert docs == {"sub dir/a b+c%d.txt": "x"}
