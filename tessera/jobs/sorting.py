@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import sorting as plan
-from tessera.sources.readers import TIMESTAMP_FORMAT, read_positional_csv, read_table
+from tessera.sources.readers import read_positional_csv, read_table
 from tessera.sources.writers import write_csv, write_text
 
 TOTAL_SORT_SQL = """
@@ -25,7 +25,8 @@ def total_sort(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ts_text(c: str):
-    return F.date_format(F.col(c), TIMESTAMP_FORMAT)
+    # A cast keeps the wall-clock value whatever the session time zone.
+    return F.col(c).cast("string")
 
 
 def _parse_line(value):
@@ -50,7 +51,7 @@ def secondary_sort_export(spark: SparkSession, csv_path: str, out: str,
         write_csv(ordered, csv_out)
     h, t, i = _parse_line(F.col("value"))
     return spark.read.text(out).select(
-        h.alias("user_handle"), F.to_timestamp_ntz(t, F.lit(TIMESTAMP_FORMAT)).alias("created_at"),
+        h.alias("user_handle"), t.cast("timestamp_ntz").alias("created_at"),
         i.cast("bigint").alias("id"))
 
 

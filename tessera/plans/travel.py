@@ -94,7 +94,8 @@ def hotel_combined_rank(bookings: DataFrame) -> DataFrame:
 
 def trips_by_month(bookings: DataFrame) -> DataFrame:
     """Trips per two-digit start month (``01``..``12``), pooled across years."""
-    return (bookings.groupBy(F.date_format("start_ts", "MM").alias("month"))
+    month = F.lpad(F.month("start_ts").cast("string"), 2, "0")
+    return (bookings.groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -98,3 +98,21 @@ def is_local(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def start_stream(spark: SparkSession, writer, state_partitions: int | None = None):
+    """Start a streaming query, optionally with its own number of state partitions.
+
+    A stream copies the session's settings when it starts and records the
+    shuffle partition count in its checkpoint on the first run, so the count
+    set here stays with the query across restarts; the session keeps its own.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)

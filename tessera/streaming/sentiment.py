@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import use_rocksdb_state
+from tessera.session import start_stream, use_rocksdb_state
 
 from tessera.plans.sentiment import token_scores
 from tessera.sources.readers import POST_SCHEMA
@@ -34,7 +34,8 @@ def _score_batch(lexicon: DataFrame, table: str, tag: str | None):
 def start_sentiment_stream(spark: SparkSession, posts_dir: str, lexicon: DataFrame, table: str,
                            checkpoint: str, tag: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True, rocksdb: bool = False) -> StreamingQuery:
+                           available_now: bool = True, rocksdb: bool = False,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Score each distinct (id, text) post arriving as JSON Lines in ``posts_dir``."""
     if rocksdb:
         use_rocksdb_state(spark)
@@ -46,7 +47,7 @@ def start_sentiment_stream(spark: SparkSession, posts_dir: str, lexicon: DataFra
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_score_batch(lexicon.select("word", "score"), table, tag)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stream(spark, writer, state_partitions)
 
 
 def read_scores(spark: SparkSession, table: str, positive_only: bool = False) -> DataFrame:

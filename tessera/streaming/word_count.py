@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import use_rocksdb_state
+from tessera.session import start_stream, use_rocksdb_state
 
 from tessera.functions.text import space_tokens
 
@@ -26,7 +26,8 @@ def _write_changes(table: str):
 
 def start_word_count_stream(spark: SparkSession, input_dir: str, table: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True, rocksdb: bool = False) -> StreamingQuery:
+                            available_now: bool = True, rocksdb: bool = False,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Start counting tokens of every line of the files arriving in ``input_dir``."""
     if rocksdb:
         use_rocksdb_state(spark)
@@ -40,7 +41,7 @@ def start_word_count_stream(spark: SparkSession, input_dir: str, table: str, che
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_write_changes(table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stream(spark, writer, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:

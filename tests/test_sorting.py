@@ -65,3 +65,17 @@ def test_secondary_sort_export_round_trip(spark, scratch):
             files_of.setdefault(line.split(",")[0], set()).add(f)
     assert len(files_of) == 21 and all(len(fs) == 1 for fs in files_of.values())
     assert spark.read.csv(f"{scratch}/csv").count() == posts.count()
+
+
+def test_export_keeps_wall_clock_times_in_any_session_zone(spark, scratch):
+    # 02:30 on 13 March 2016 does not exist in Los Angeles (clocks skip an hour).
+    posts = spark.createDataFrame([("h", dt.datetime(2016, 3, 13, 2, 30, 0, 123456), 1)],
+                                  "user_handle string, created_at timestamp_ntz, id long")
+    write_csv(posts, f"{scratch}/in")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        out = jobs.secondary_sort_export(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in out] == [("h", dt.datetime(2016, 3, 13, 2, 30, 0, 123456), 1)]

@@ -107,3 +107,16 @@ def test_rocksdb_state_store(spark, scratch):
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
     assert dict(word_count.read_word_counts(spark, table).collect()) == {"a": 2, "b": 1}
+
+
+def test_state_partitions_stay_with_the_stream(spark, scratch):
+    inbox, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    _write(inbox, "a.txt", "a b a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    word_count.start_word_count_stream(spark, inbox, table, ckpt, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = [d for d in os.listdir(f"{ckpt}/state/0") if d.isdigit()]
+    assert sorted(state, key=int) == ["0", "1", "2"]
+    _write(inbox, "b.txt", "b")
+    word_count.start_word_count_stream(spark, inbox, table, ckpt).awaitTermination()
+    assert dict(word_count.read_word_counts(spark, table).collect()) == {"a": 2, "b": 2}
