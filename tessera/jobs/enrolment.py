@@ -67,42 +67,52 @@ def _enrolments(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def enrolments_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of extract rows per state, null a state of its own."""
     return plan.enrolments_by_state(_enrolments(spark, tables))
 
 
 def enrolments_by_agency(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of extract rows per enrolment agency."""
     return plan.enrolments_by_agency(_enrolments(spark, tables))
 
 
 def district_gender_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Male and female row counts per district that has both."""
     return plan.district_gender_counts(_enrolments(spark, tables))
 
 
 def state_gender_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Male ids generated per state relative to single-id rows of the extract."""
     return plan.state_gender_share(_enrolments(spark, tables))
 
 
 def top_states_by_share(spark: SparkSession, tables: str) -> DataFrame:
+    """The three states with the highest male share."""
     return plan.top_states_by_share(_enrolments(spark, tables))
 
 
 def district_share_in_top_states(spark: SparkSession, tables: str) -> DataFrame:
+    """Female ids-generated share per district of the three top male-share states."""
     return plan.district_share_in_top_states(_enrolments(spark, tables))
 
 
 def top_districts_per_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The three highest female-share districts in each top male-share state."""
     return plan.top_districts_per_state(_enrolments(spark, tables))
 
 
 def rejections_by_district(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows with exactly one rejected enrolment per district and gender."""
     return plan.rejections_by_district(_enrolments(spark, tables))
 
 
 def top_rejection_districts(spark: SparkSession, tables: str) -> DataFrame:
+    """For each gender, the three districts with most single-rejection rows."""
     return plan.top_rejection_districts(_enrolments(spark, tables))
 
 
 def approx_distinct_pin_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of distinct non-null pin codes (HyperLogLog++)."""
     return plan.approx_distinct_pin_codes(_enrolments(spark, tables))
 
 

@@ -48,10 +48,12 @@ def _edges(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def friend_adjacency_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """Every member's sorted list of listed friends."""
     return plan.adjacency_lists(_edges(spark, tables))
 
 
 def friend_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Direct and common-friend link rows between members."""
     return plan.friend_candidates(_edges(spark, tables))
 
 

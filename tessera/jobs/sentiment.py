@@ -36,14 +36,17 @@ def _inputs(spark: SparkSession, tables: str):
 
 
 def tweet_sentiment_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Summed lexicon score of every post with a matching token."""
     return sentiment.sentiment_scores(*_inputs(spark, tables))
 
 
 def positive_tweets_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts with a positive lexicon score, ranked from the highest."""
     return sentiment.positive_posts_ranked(*_inputs(spark, tables))
 
 
 def hashtag_sentiment_report(spark: SparkSession, tables: str, tag: str = "#music") -> DataFrame:
+    """Positive scores of posts whose text contains the tag."""
     return sentiment.hashtag_sentiment(*_inputs(spark, tables), tag=tag)
 
 

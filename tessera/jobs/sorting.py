@@ -20,6 +20,7 @@ POST_TYPES = ["string", "timestamp_ntz", "bigint"]
 
 
 def total_sort(spark: SparkSession, tables: str) -> DataFrame:
+    """Every post numbered in one global order of handle, time and id."""
     posts = read_table(spark, tables, "tweets").select(*POST_COLUMNS)
     return plan.total_sort(posts, POST_COLUMNS)
 

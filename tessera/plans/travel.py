@@ -28,10 +28,12 @@ def most_frequent(bookings: DataFrame, keys: Sequence[str], k: int = 20) -> Data
 
 
 def top_destinations(bookings: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent destinations."""
     return most_frequent(bookings, ["destination"], k)
 
 
 def top_origins(bookings: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent origins."""
     return most_frequent(bookings, ["origin"], k)
 
 
@@ -52,14 +54,17 @@ def _segment(bookings: DataFrame, segment: int) -> DataFrame:
 
 
 def segment_destinations(bookings: DataFrame, segment: int = 1, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent destinations among bookings of one segment."""
     return most_frequent(_segment(bookings, segment), ["destination"], k)
 
 
 def segment_modes(bookings: DataFrame, segment: int = 1, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent travel modes among bookings of one segment."""
     return most_frequent(_segment(bookings, segment), ["travel_mode"], k)
 
 
 def segment_destination_modes(bookings: DataFrame, segment: int = 1, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent destination and mode pairs of one segment."""
     return most_frequent(_segment(bookings, segment), ["destination", "travel_mode"], k)
 
 
@@ -120,10 +125,12 @@ def cheapest_flights(bookings: DataFrame, ignore_zero: bool = False) -> DataFram
 
 
 def cheapest_cars(bookings: DataFrame, ignore_zero: bool = False) -> DataFrame:
+    """Rows at their route's lowest car price (see ``cheapest_flights``)."""
     return rows_at_minimum(bookings, "route", "car_price", ["car_vendor"], ignore_zero=ignore_zero)
 
 
 def cheapest_hotels(bookings: DataFrame, ignore_zero: bool = False) -> DataFrame:
+    """Rows at their route's lowest hotel price (see ``cheapest_flights``)."""
     return rows_at_minimum(bookings, "route", "hotel_price", ["hotel"], ignore_zero=ignore_zero)
 
 
