@@ -120,3 +120,11 @@ def test_state_partitions_stay_with_the_stream(spark, scratch):
     _write(inbox, "b.txt", "b")
     word_count.start_word_count_stream(spark, inbox, table, ckpt).awaitTermination()
     assert dict(word_count.read_word_counts(spark, table).collect()) == {"a": 2, "b": 2}
+
+
+def test_incremental_index_file_rewritten_empty(spark, scratch):
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index", buckets=3)
+    store.apply_batch(0, spark.createDataFrame([("a", "cat cat"), ("b", "cat")], "file_path string, content string"))
+    store.apply_batch(1, spark.createDataFrame([("a", "")], "file_path string, content string"))
+    got = {r.term: [(p.file_path, p.tf) for p in r.postings] for r in store.index().collect()}
+    assert got == {"cat": [("b", 1)], "": [("a", 1)]}
