@@ -1,7 +1,7 @@
 """Stored results kept current batch by batch: an inverted index and a leaderboard.
 
-Both stores remember which batch ids they have applied, so a batch delivered
-again after a restart is skipped; applying a batch is itself idempotent.
+Both stores remember which batches of which stream they have applied, so a batch
+delivered again after a restart is skipped. They expect one writer at a time.
 They can be fed directly (``apply_batch``) or from a Structured Streaming
 query through ``foreachBatch`` (``start_*_stream``), whose own checkpoint then
 tracks the input files.
@@ -16,84 +16,102 @@ from pyspark.sql.utils import AnalysisException
 
 from tessera.plans.movies import best_per_decade, rating_totals, weighted_from_totals
 from tessera.plans.text import inverted_index, term_frequencies
-from tessera.session import checkpoint_root
 
 CORPUS_SCHEMA = "file_path string, content string"
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 
 
 class _BatchLog:
-    """Applied batch ids, one tiny Parquet folder per id under ``<root>/_applied``."""
+    """What has been applied: one small Parquet folder per batch, in the order of application.
+
+    A batch is known by its stream and its id within the stream, so streams that each
+    count from 0 don't hide each other's batches. Recording is the last step of a batch:
+    what a stopped run wrote without recording it doesn't count and is written again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root}/_applied"
 
-    def applied(self) -> set[int]:
+    def rows(self) -> DataFrame:
+        schema = "stream string, batch_id bigint, base boolean, seq bigint"
         try:
-            rows = self.spark.read.parquet(self.path).select("batch_id").distinct().collect()
+            return self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException:
-            return set()
-        return {r.batch_id for r in rows}
+            return self.spark.createDataFrame([], schema)
+
+    def holds(self, stream: str, batch_id: int) -> bool:
+        same = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+        return not self.rows().filter(same).isEmpty()
 
-    def record(self, batch_id: int) -> None:
-        (self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"))
-         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+    def latest(self, base: bool = False) -> int:
+        """Number of the latest recorded batch (or compaction), -1 if there is none."""
+        rows = self.rows()
+        found = (rows.filter("base") if base else rows).agg(F.max("seq")).first()[0]
+        return -1 if found is None else found
+
+    def record(self, seq: int, stream: str, batch_id: int | None, base: bool = False) -> None:
+        (self.spark.range(1).select(F.lit(stream).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                    F.lit(base).alias("base"))
+         .write.mode("overwrite").parquet(f"{self.path}/seq={seq}"))
 
 
 class InvertedIndexStore:
-    """Flat postings ``term, file_path, tf`` stored by path bucket.
+    """Flat postings ``term, file_path, tf``, appended batch by batch.
 
-    A batch of files (``file_path, content``) replaces the postings of its
-    paths: only the buckets holding those paths are rewritten (dynamic
-    partition overwrite), so the cost of a batch follows the buckets it
-    touches rather than the size of the index.
+    A batch of files (``file_path, content``) writes its own postings and, for every path,
+    a marker without a term. Readers take each path's postings from the last batch that
+    holds its marker, so a rewritten file replaces its old terms even if it has none left,
+    and a batch never touches the postings of other files. ``compact`` gathers the current
+    postings in one place when many batches have piled up.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.postings = f"{self.root}/postings"
-        self.buckets = buckets
         self.log = _BatchLog(spark, self.root)
 
-    def _bucket(self, path_col: str = "file_path"):
-        return F.pmod(F.xxhash64(F.col(path_col)), F.lit(self.buckets)).cast("int")
+    def apply_batch(self, batch_id: int, docs: DataFrame, stream: str = "", version: str | None = None) -> bool:
+        """Merge one batch; returns False when the batch was applied before.
+
+        If a path comes more than once in the batch, the row with the greatest ``version``
+        (a column of ``docs``) counts, among equal ones that with the greatest content.
+        """
+        if self.log.holds(stream, batch_id):
+            return False
+        seq = self.log.latest() + 1
+        order = F.struct(F.col(version) if version else F.lit(0), F.col("content"))
+        docs = docs.groupBy("file_path").agg(F.max(order)["content"].alias("content"))
+        markers = docs.select(F.lit(None).cast("string").alias("term"), "file_path", F.lit(0).cast("bigint").alias("tf"))
+        term_frequencies(docs).select("term", "file_path", "tf").unionByName(markers).write.mode("overwrite").parquet(
+            f"{self.postings}/seq={seq}")
+        self.log.record(seq, stream, batch_id)
+        return True
 
-    def _stored(self) -> DataFrame | None:
+    def _current(self) -> DataFrame:
+        """The postings and markers that count, from the last compaction on."""
+        applied = self.log.rows().filter(F.col("seq") >= self.log.latest(base=True)).select("seq")
+        schema = "term string, file_path string, tf bigint, seq bigint"
         try:
-            return self.spark.read.schema(
-                "term string, file_path string, tf bigint, bucket int").parquet(self.postings)
+            stored = self.spark.read.schema(schema).parquet(self.postings).join(applied, "seq", "left_semi")
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], schema)
+        newest = stored.filter("term IS NULL").groupBy("file_path").agg(F.max("seq").alias("seq"))
+        return stored.join(newest, ["file_path", "seq"], "left_semi")
 
-    def apply_batch(self, batch_id: int, docs: DataFrame) -> bool:
-        """Merge one batch; returns False when the batch was applied before."""
-        if batch_id in self.log.applied():
-            return False
-        checkpoint_root(self.spark)
-        docs = docs.select("file_path", "content").withColumn("bucket", self._bucket())
-        fresh = term_frequencies(docs).withColumn("bucket", self._bucket())
-        stored = self._stored()
-        if stored is not None:
-            touched = [r.bucket for r in docs.select("bucket").distinct().collect()]
-            kept = (stored.filter(F.col("bucket").isin(touched))
-                    .join(docs.select("file_path"), "file_path", "left_anti"))
-            fresh = kept.select(*fresh.columns).unionByName(fresh)
-        # Materialize before overwriting the folder the rows were read from.
-        merged = fresh.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.postings))
-        self.log.record(batch_id)
-        return True
+    def compact(self) -> None:
+        """Write the current postings as one batch; later reads start there.
+
+        Nothing is overwritten, so a run that stops on the way leaves the index as it was.
+        """
+        seq = self.log.latest() + 1
+        self._current().select("term", "file_path", "tf").write.mode("overwrite").parquet(f"{self.postings}/seq={seq}")
+        self.log.record(seq, "", None, base=True)
 
     def index(self) -> DataFrame:
         """The current index: ``term, postings`` sorted by path."""
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame(
-                [], "term string, postings array<struct<file_path:string,tf:bigint>>")
-        return inverted_index(stored.select("term", "file_path", "tf"))
+        return inverted_index(self._current().filter("term IS NOT NULL").select("term", "file_path", "tf"))
 
 
 def start_index_stream(spark: SparkSession, input_dir: str, store: InvertedIndexStore,
@@ -102,20 +120,21 @@ def start_index_stream(spark: SparkSession, input_dir: str, store: InvertedIndex
     reader = spark.readStream.schema(CORPUS_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.load(input_dir).writeStream
+    files = reader.load(input_dir).select("*", F.col("_metadata.file_modification_time").alias("version"))
+    return (files.writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: store.apply_batch(batch_id, df))
+            .foreachBatch(lambda df, batch_id: store.apply_batch(batch_id, df, checkpoint, "version"))
             .trigger(availableNow=True).start())
 
 
 class LeaderboardStore:
-    """Per-movie rating totals kept as versions ``<root>/totals/batch_id=<id>``.
+    """Per-movie rating totals kept as versions ``<root>/totals/seq=<number>``.
 
     Each batch adds its own totals to the latest version and writes the next
     version; the table has one row per rated movie, so a batch costs the size
     of the batch plus the size of the catalogue, never a rescan of all ratings.
     After each batch the leaderboard is republished to
-    ``<root>/leaderboard/batch_id=<id>``.
+    ``<root>/leaderboard/seq=<number>``.
     """
 
     def __init__(self, spark: SparkSession, root: str, movies: DataFrame, m: float = 500.0, k: int = 1):
@@ -126,35 +145,29 @@ class LeaderboardStore:
         self.k = k
         self.log = _BatchLog(spark, self.root)
 
-    def _totals_path(self, batch_id: int) -> str:
-        return f"{self.root}/totals/batch_id={batch_id}"
+    def totals(self) -> DataFrame | None:
+        latest = self.log.latest()
+        return None if latest < 0 else self.spark.read.parquet(f"{self.root}/totals/seq={latest}")
 
-    def _latest(self) -> int | None:
-        done = self.log.applied()
-        return max(done) if done else None
+    def apply_batch(self, batch_id: int, ratings: DataFrame, stream: str = "") -> bool:
+        """Add one batch of rating rows; returns False when it was applied before.
 
-    def totals(self) -> DataFrame | None:
-        latest = self._latest()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(self._totals_path(latest))
-
-    def apply_batch(self, batch_id: int, ratings: DataFrame) -> bool:
-        """Add one batch of rating rows; returns False when it was applied before."""
-        latest = self._latest()
-        if latest is not None and batch_id <= latest:
+        Batches may come in any order; each counts once.
+        """
+        if self.log.holds(stream, batch_id):
             return False
+        seq = self.log.latest() + 1
         batch = rating_totals(ratings)
         previous = self.totals()
         if previous is not None:
             batch = (previous.unionByName(batch).groupBy("movie_id")
                      .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
                           F.sum("rows").alias("rows")))
-        batch.write.mode("overwrite").parquet(self._totals_path(batch_id))
-        totals = self.spark.read.parquet(self._totals_path(batch_id))
+        batch.write.mode("overwrite").parquet(f"{self.root}/totals/seq={seq}")
+        totals = self.spark.read.parquet(f"{self.root}/totals/seq={seq}")
         (best_per_decade(weighted_from_totals(self.movies, totals, self.m), self.k)
-         .write.mode("overwrite").parquet(f"{self.root}/leaderboard/batch_id={batch_id}"))
-        self.log.record(batch_id)
+         .write.mode("overwrite").parquet(f"{self.root}/leaderboard/seq={seq}"))
+        self.log.record(seq, stream, batch_id)
         return True
 
     def leaderboard(self, k: int | None = None) -> DataFrame:
@@ -163,9 +176,9 @@ class LeaderboardStore:
         With the store's own ``k`` this reads the copy published by the last
         batch; another ``k`` is computed from the stored totals.
         """
-        latest = self._latest()
-        if latest is not None and k in (None, self.k):
-            return self.spark.read.parquet(f"{self.root}/leaderboard/batch_id={latest}")
+        latest = self.log.latest()
+        if latest >= 0 and k in (None, self.k):
+            return self.spark.read.parquet(f"{self.root}/leaderboard/seq={latest}")
         totals = self.totals()
         if totals is None:
             totals = self.spark.createDataFrame([], "movie_id bigint, n bigint, total double, rows bigint")
@@ -180,5 +193,5 @@ def start_leaderboard_stream(spark: SparkSession, input_dir: str, store: Leaderb
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (reader.load(input_dir).writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: store.apply_batch(batch_id, df))
+            .foreachBatch(lambda df, batch_id: store.apply_batch(batch_id, df, checkpoint))
             .trigger(availableNow=True).start())

@@ -42,7 +42,7 @@ def test_sentiment_stream_counts_redeliveries_once(spark, scratch):
 
 
 def test_incremental_index_replaces_rewritten_files(spark, scratch):
-    store = incremental.InvertedIndexStore(spark, f"{scratch}/index", buckets=4)
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index")
     first = spark.createDataFrame([("a", "cat dog"), ("b", "dog")], "file_path string, content string")
     second = spark.createDataFrame([("a", "bird"), ("c", "dog dog")], "file_path string, content string")
     assert store.apply_batch(0, first)
@@ -87,7 +87,7 @@ def test_leaderboard_fed_by_a_stream_resumes(spark, scratch, data_dir):
 
 
 def test_index_fed_by_a_stream(spark, scratch):
-    store = incremental.InvertedIndexStore(spark, f"{scratch}/index", buckets=4)
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index")
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
     spark.createDataFrame([("a", "cat dog")], "file_path string, content string").write.parquet(f"{inbox}/b0")
     incremental.start_index_stream(spark, f"{inbox}/b*", store, ckpt).awaitTermination()
@@ -123,8 +123,57 @@ def test_state_partitions_stay_with_the_stream(spark, scratch):
 
 
 def test_incremental_index_file_rewritten_empty(spark, scratch):
-    store = incremental.InvertedIndexStore(spark, f"{scratch}/index", buckets=3)
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index")
     store.apply_batch(0, spark.createDataFrame([("a", "cat cat"), ("b", "cat")], "file_path string, content string"))
     store.apply_batch(1, spark.createDataFrame([("a", "")], "file_path string, content string"))
     got = {r.term: [(p.file_path, p.tf) for p in r.postings] for r in store.index().collect()}
     assert got == {"cat": [("b", 1)], "": [("a", 1)]}
+
+
+FILES = "file_path string, content string, version int"
+
+
+def _postings(store):
+    return {r.term: [(p.file_path, p.tf) for p in r.postings] for r in store.index().collect()}
+
+
+def test_index_forgets_a_file_that_has_no_terms_left(spark, scratch):
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index")
+    store.apply_batch(0, spark.createDataFrame([("a", "cat cat", 0)], FILES))
+    store.apply_batch(1, spark.createDataFrame([("a", "!!!", 0), ("b", "dog", 0)], FILES))
+    assert "cat" not in _postings(store) and _postings(store)["dog"] == [("b", 1)]
+
+
+def test_index_takes_the_latest_of_two_versions_in_a_batch(spark, scratch):
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index")
+    store.apply_batch(0, spark.createDataFrame([("a", "new", 2), ("a", "old", 1)], FILES), version="version")
+    assert _postings(store) == {"new": [("a", 1)]}
+
+
+def test_index_survives_a_stop_in_the_middle_of_a_write(spark, scratch):
+    store = incremental.InvertedIndexStore(spark, f"{scratch}/index")
+    store.apply_batch(0, spark.createDataFrame([("a", "cat", 0), ("b", "dog", 0)], FILES))
+    # made up for the test: half of a batch that was never recorded
+    spark.createDataFrame([("owl", "a", 1), (None, "a", 0)], "term string, file_path string, tf bigint").write.parquet(
+        f"{scratch}/index/postings/seq=1")
+    assert _postings(store) == {"cat": [("a", 1)], "dog": [("b", 1)]}
+    store.apply_batch(1, spark.createDataFrame([("a", "emu", 0)], FILES))
+    expected = {"emu": [("a", 1)], "dog": [("b", 1)]}
+    assert _postings(store) == expected
+    store.compact()
+    assert _postings(store) == expected
+    store.apply_batch(2, spark.createDataFrame([("b", "", 0)], FILES))
+    assert "dog" not in _postings(store)
+
+
+def test_leaderboard_batches_in_any_order_and_from_two_streams(spark, scratch):
+    movies = spark.createDataFrame([(1, "One (1990)", "x"), (2, "Two (1991)", "x")], "movie_id bigint, title string, genres string")
+    ratings = spark.createDataFrame([(u, u % 2 + 1, float(u % 5 + 1), None) for u in range(40)], incremental.RATINGS_SCHEMA)
+    store = incremental.LeaderboardStore(spark, f"{scratch}/board", movies)
+    part = F.pmod(F.col("user_id"), F.lit(4))
+    applied = [store.apply_batch(b, ratings.filter(part == b)) for b in (1, 0, 2, 0)]
+    assert applied == [True, True, True, False]
+    assert store.apply_batch(0, ratings.filter(part == 3), stream="restarted with a new checkpoint")
+    want = movie_plan.best_movie_per_decade(movies, ratings).first()
+    got = store.leaderboard().first()
+    assert (got.movie_id, got.n) == (want.movie_id, want.n)
