@@ -32,7 +32,7 @@ def _ts_text(c: str):
 
 def _parse_line(value):
     """``handle,created_at,id`` back into fields; the handle may itself hold commas."""
-    pat = r"^(.*),([^,]*),([^,]*)$"
+    pat = r"(?s)\A(.*),([^,]*),([^,]*)\z"
     return [F.regexp_extract(value, pat, i) for i in (1, 2, 3)]
 
 
@@ -52,7 +52,7 @@ def secondary_sort_export(spark: SparkSession, csv_path: str, out: str,
         write_csv(ordered, csv_out)
     h, t, i = _parse_line(F.col("value"))
     return spark.read.text(out).select(
-        h.alias("user_handle"), t.cast("timestamp_ntz").alias("created_at"),
+        h.alias("user_handle"), F.nullif(t, F.lit("")).cast("timestamp_ntz").alias("created_at"),
         i.cast("bigint").alias("id"))
 
 
@@ -68,5 +68,6 @@ def sorted_partitioned_export(spark: SparkSession, tables: str, out: str) -> Dat
     (ordered.select("user_handle", F.concat_ws(",", _ts_text("created_at"), F.col("id").cast("string"))
                     .alias("value"))
      .write.mode("overwrite").partitionBy("user_handle").text(out))
-    # The written records, without listing every handle folder again.
-    return ordered.select(*POST_COLUMNS)
+    written = spark.read.schema("value string, user_handle string").text(out)
+    return written.select("user_handle", F.substring_index("value", ",", 1).cast("timestamp_ntz").alias("created_at"),
+                          F.substring_index("value", ",", -1).cast("bigint").alias("id"))

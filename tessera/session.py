@@ -35,14 +35,6 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return builder.getOrCreate()
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) instead of the heap.
-
-    Takes effect for streaming queries started afterwards with a new checkpoint.
-    """
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -100,19 +92,26 @@ def ensure_local_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
-def start_stream(spark: SparkSession, writer, state_partitions: int | None = None):
-    """Start a streaming query, optionally with its own number of state partitions.
+def start_stream(spark: SparkSession, writer, state_partitions: int | None = None, rocksdb: bool = False):
+    """Start a streaming query, optionally with its own number of state partitions and its state in RocksDB.
 
-    A stream copies the session's settings when it starts and records the
-    shuffle partition count in its checkpoint on the first run, so the count
-    set here stays with the query across restarts; the session keeps its own.
+    A stream copies the session's settings when it starts and records them in its
+    checkpoint on the first run, so they stay with the query across restarts; the
+    session keeps its own.
     """
-    if not state_partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    own = {}
+    if state_partitions:
+        own["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if rocksdb:
+        own[STATE_STORE_CONF] = ROCKSDB_PROVIDER
+    previous = {key: spark.conf.get(key, None) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

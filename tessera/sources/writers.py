@@ -34,13 +34,12 @@ def write_single_file(df: DataFrame, order: Sequence[Column | str], path: str,
                       mode: str = "overwrite") -> None:
     """The rows sorted by ``order`` in exactly one part file.
 
-    The sort itself runs in parallel (range partitions); only the final write
-    is a single task reading the sorted partitions in order. Meant for results
-    that fit one file, such as a filtered report.
+    One task gathers, sorts (spilling to disk if it must) and writes them. Meant
+    for results that fit one file, such as a filtered report.
     """
     cols = list(cols) if cols is not None else df.columns
-    (df.orderBy(*order).select(render(cols, sep).alias("value"))
-     .coalesce(1).write.mode(mode).text(path))
+    (df.repartition(1).sortWithinPartitions(*order).select(render(cols, sep).alias("value"))
+     .write.mode(mode).text(path))
 
 
 def write_partitioned(df: DataFrame, key: str, path: str, cols: Sequence[Column | str],

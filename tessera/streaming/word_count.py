@@ -2,9 +2,8 @@
 
 The file source records which files it has read in the checkpoint, so a file
 is never counted twice; the running counts live in the streaming state store.
-Each micro-batch writes the words whose counts changed to
-``<table>/batch_id=<id>``; the current count of a word is its value in the
-latest batch that touched it (see ``read_word_counts``).
+Each micro-batch publishes the complete counts, one row per word, as
+``<table>/batch_id=<id>``; ``read_word_counts`` reads the latest of them alone.
 """
 
 from __future__ import annotations
@@ -13,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import start_stream, use_rocksdb_state
+from tessera.session import start_stream
 
 from tessera.functions.text import space_tokens
 
 
-def _write_changes(table: str):
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def _publish(table: str):
+    def write(counts: DataFrame, batch_id: int) -> None:
+        counts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 
@@ -29,35 +28,24 @@ def start_word_count_stream(spark: SparkSession, input_dir: str, table: str, che
                             available_now: bool = True, rocksdb: bool = False,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Start counting tokens of every line of the files arriving in ``input_dir``."""
-    if rocksdb:
-        use_rocksdb_state(spark)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(input_dir)
     counts = (lines.select(F.explode(space_tokens(F.col("value"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    writer = (counts.writeStream.outputMode("update")
+    writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_changes(table)))
+              .foreachBatch(_publish(table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_stream(spark, writer, state_partitions)
+    return start_stream(spark, writer, state_partitions, rocksdb)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The complete counts: ``word, n`` from the latest batch that changed each word."""
-    changes = spark.read.parquet(table)
-    return changes.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
-
-
-def compact_word_counts(spark: SparkSession, table: str, out: str) -> DataFrame:
-    """Write the complete counts as a plain table (one row per word) to ``out``.
-
-    The change log stays the source of truth; a snapshot can be rebuilt at any
-    time and is what downstream readers without the latest-batch rule use.
-    """
-    read_word_counts(spark, table).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """The complete counts: ``word, n`` as published by the latest batch."""
+    published = spark.read.schema("word string, n bigint, batch_id bigint").parquet(table)
+    latest = published.agg(F.max("batch_id")).first()[0]  # from the folder names, no column is read
+    return published.filter(F.col("batch_id") == F.lit(latest)).select("word", "n")
 
 
 def run_word_count_stream(spark: SparkSession, input_dir: str, table: str, checkpoint: str,

@@ -73,3 +73,19 @@ def test_single_file_sentiment_from_json_and_lexicon(spark, tables, scratch):
         spark, f"{scratch}/posts", f"{scratch}/lexicon", f"{scratch}/out")
     want = sentiment_plan.positive_posts(tables("tweets").select("id", "text"), tables("sentiment_words"))
     assert rows(got) == rows(want)
+
+
+def test_exports_keep_unicode_line_separators(spark, scratch):
+    # made up for the test: separators that Java's regular expressions treat as line ends
+    import os
+    from tessera.jobs import sorting, text
+    os.makedirs(f"{scratch}/in")
+    odd = ["a\u0085b", "c d", "e "]
+    with open(f"{scratch}/in/a.txt", "w", newline="", encoding="utf-8") as file:
+        file.write(" ".join(odd + odd[:1]))
+    counts = text.wordcount_text_export(spark, f"{scratch}/in", f"{scratch}/out")
+    assert dict(counts.collect()) == {odd[0]: 2, odd[1]: 1, odd[2]: 1}
+    with open(f"{scratch}/posts.csv", "w", newline="", encoding="utf-8") as file:
+        file.writelines(f"{handle},2015-01-01T00:00:00,{i}\n" for i, handle in enumerate(odd))
+    posts = sorting.secondary_sort_export(spark, f"{scratch}/posts.csv", f"{scratch}/sorted")
+    assert {(r.user_handle, r.id) for r in posts.collect()} == {(h, i) for i, h in enumerate(odd)}

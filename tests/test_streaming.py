@@ -24,8 +24,8 @@ def test_word_count_stream_resumes_without_recounting(spark, scratch):
     assert counts == {"x": 3, "y": 2, "z": 1, "": 1}
     # A restart with no new files changes nothing.
     assert dict(word_count.run_word_count_stream(spark, inbox, table, ckpt).collect()) == counts
-    snapshot = word_count.compact_word_counts(spark, table, f"{scratch}/snapshot")
-    assert dict(snapshot.collect()) == counts
+    latest = max(int(d.split("=")[1]) for d in os.listdir(table) if d.startswith("batch_id="))
+    assert dict(spark.read.parquet(f"{table}/batch_id={latest}").collect()) == counts
 
 
 def test_sentiment_stream_counts_redeliveries_once(spark, scratch):
@@ -100,12 +100,7 @@ def test_index_fed_by_a_stream(spark, scratch):
 def test_rocksdb_state_store(spark, scratch):
     inbox, table, ckpt = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
     _write(inbox, "a.txt", "a b a")
-    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    try:
-        query = word_count.start_word_count_stream(spark, inbox, table, ckpt, rocksdb=True)
-        query.awaitTermination()
-    finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    word_count.start_word_count_stream(spark, inbox, table, ckpt, rocksdb=True).awaitTermination()
     assert dict(word_count.read_word_counts(spark, table).collect()) == {"a": 2, "b": 1}
 
 
@@ -177,3 +172,13 @@ def test_leaderboard_batches_in_any_order_and_from_two_streams(spark, scratch):
     want = movie_plan.best_movie_per_decade(movies, ratings).first()
     got = store.leaderboard().first()
     assert (got.movie_id, got.n) == (want.movie_id, want.n)
+
+
+def test_sentiment_state_holds_only_distinct_tagged_posts(spark, scratch):
+    # posts made up for the test
+    lexicon = spark.createDataFrame([("good", 2)], "word string, score int")
+    inbox = f"{scratch}/posts"
+    _write(inbox, "a.json", "".join(f'{{"id": {i % 5}, "text": "good {"#music" if i % 5 < 2 else ""}"}}\n' for i in range(20)))
+    query = sentiment.start_sentiment_stream(spark, inbox, lexicon, f"{scratch}/table", f"{scratch}/ckpt", "#music")
+    query.awaitTermination()
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 2
