@@ -61,6 +61,20 @@ SELECT district, gender, n, rank FROM (
   FROM ({REJECTIONS_SQL}) s) r WHERE rank <= 3
 """
 
+AREA_TOTALS_SQL = """
+WITH p AS (SELECT upper(trim(state, ' ')) AS state, upper(trim(district, ' ')) AS district,
+                  upper(trim(sub_district, ' ')) AS sub_district, ids_generated AS g, enrolments_rejected AS r
+           FROM enrolments),
+t AS (SELECT 'all' AS level, NULL AS state, NULL AS district, NULL AS sub_district, sum(g) AS g, sum(r) AS r FROM p
+      UNION ALL SELECT 'state', state, NULL, NULL, sum(g), sum(r) FROM p GROUP BY state
+      UNION ALL SELECT 'district', state, district, NULL, sum(g), sum(r) FROM p GROUP BY state, district
+      UNION ALL SELECT 'sub_district', state, district, sub_district, sum(g), sum(r) FROM p
+      GROUP BY state, district, sub_district)
+SELECT level, state, district, sub_district, CAST(g AS BIGINT) AS generated, CAST(r AS BIGINT) AS rejected,
+       CASE WHEN g + r > 0 THEN CAST(r AS DOUBLE) / CAST(g + r AS DOUBLE) * 100.0 END AS rejected_pct
+FROM t
+"""
+
 
 def _enrolments(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "enrolments")
@@ -111,6 +125,11 @@ def top_rejection_districts(spark: SparkSession, tables: str) -> DataFrame:
     return plan.top_rejection_districts(_enrolments(spark, tables))
 
 
+def enrolment_area_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Identities generated and enrolments rejected per state, district and sub-district, with subtotals."""
+    return plan.area_totals(_enrolments(spark, tables))
+
+
 def approx_distinct_pin_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated number of distinct non-null pin codes (HyperLogLog++)."""
     return plan.approx_distinct_pin_codes(_enrolments(spark, tables))

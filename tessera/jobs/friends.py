@@ -57,6 +57,11 @@ def friend_candidates(spark: SparkSession, tables: str) -> DataFrame:
     return plan.friend_candidates(_edges(spark, tables))
 
 
+def member_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """Every member's influence by how many influential members list them."""
+    return plan.member_influence(_edges(spark, tables))
+
+
 def friend_suggestions_top_k(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Up to ten suggested friends per member; written sorted by member to ``out`` when given."""
     top = plan.friend_suggestions(_edges(spark, tables))

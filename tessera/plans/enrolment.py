@@ -110,3 +110,23 @@ def top_rejection_districts(enrolments: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` districts with most single-rejection rows for each gender value."""
     return top_n_per_group(rejections_by_district(enrolments), ["gender"],
                            [F.col("n").desc(), F.col("district").asc_nulls_last()], k)
+
+
+def area_totals(enrolments: DataFrame) -> DataFrame:
+    """Identities generated and enrolments rejected at every level of the place hierarchy.
+
+    Returns ``level, state, district, sub_district, generated, rejected, rejected_pct`` with
+    levels ``all``, ``state``, ``district`` and ``sub_district``. Names are compared without
+    outer spaces and in upper case; a null name is a place of its own. Rows are summed per
+    smallest place before the subtotals are formed, so those see one row per place.
+    """
+    names = ["state", "district", "sub_district"]
+    places = (enrolments.groupBy(*[F.upper(F.trim(F.col(c))).alias(c) for c in names])
+              .agg(F.sum("ids_generated").alias("generated"), F.sum("enrolments_rejected").alias("rejected")))
+    # The grouping id has one bit for every name that a subtotal leaves out.
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (7, "all", 3, "state", 1, "district", 0, "sub_district")]),
+                         F.grouping_id().cast("int"))
+    totals = places.rollup(*names).agg(level.alias("level"), F.sum("generated").alias("generated"),
+                                       F.sum("rejected").alias("rejected"))
+    both = F.col("generated") + F.col("rejected")
+    return totals.select("level", *names, "generated", "rejected", _share(F.col("rejected"), both).alias("rejected_pct"))

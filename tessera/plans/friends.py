@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within
 from tessera.operators.ranking import top_n_per_group
+from tessera.session import scratch_path
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
@@ -105,3 +106,43 @@ def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_
         fresh.select(F.col("b").alias("member"), F.col("a").alias("candidate"), "mutual"))
     return top_n_per_group(both, ["member"],
                            [F.col("mutual").desc(), F.col("candidate").asc()], k)
+
+
+def member_influence(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """How influential each member is by who lists them: ``member, n_listed_by, influence``.
+
+    A member hands the share ``follow`` of its influence to the members it lists, in equal
+    parts; members that list nobody hand it to all, and the rest is spread evenly, so the
+    influence of all members sums to 1. Repeated edges count once and self-loops only make
+    their member known. Steps are repeated until no member's influence changes by more than
+    ``tolerance`` of its size. Each step is a table under the checkpoint folder, so a lost
+    executor costs one step.
+    """
+    spark = edges.sparkSession
+    folder = scratch_path(spark, "influence")
+    lists = edges.filter("src != dst").select("src", "dst").distinct()
+    lists.write.parquet(f"{folder}/lists")
+    lists = spark.read.parquet(f"{folder}/lists")
+    members = edges.select(F.explode(F.array("src", "dst")).alias("member")).distinct()
+    n_lists = lists.groupBy(F.col("src").alias("member")).agg(F.count(F.lit(1)).alias("n_lists"))
+    listed_by = lists.groupBy(F.col("dst").alias("member")).agg(F.count(F.lit(1)).alias("n_listed_by"))
+    (members.join(n_lists, "member", "left").join(listed_by, "member", "left").na.fill(0)
+     .write.parquet(f"{folder}/members"))
+    members = spark.read.parquet(f"{folder}/members")
+    n = members.count()
+    now = members.withColumn("influence", F.lit(1.0 / max(n, 1)))
+    idle = members.filter("n_lists = 0").count() / max(n, 1)
+    change, step = float(n > 0), 0
+    while change > tolerance:
+        handed = (lists.join(now.select(F.col("member").alias("src"), (F.col("influence") / F.col("n_lists")).alias("part")),
+                             "src")
+                  .groupBy(F.col("dst").alias("member")).agg(F.sum("part").alias("received")))
+        after = ((1 - follow + follow * idle) / n) + follow * F.coalesce("received", F.lit(0.0))
+        (now.withColumnRenamed("influence", "before").join(handed, "member", "left")
+         .select("member", "n_lists", "n_listed_by", "before", after.alias("influence"))
+         .write.parquet(f"{folder}/step={step}"))
+        now = spark.read.parquet(f"{folder}/step={step}")
+        change, idle = now.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1)),
+                               F.coalesce(F.sum(F.when(F.col("n_lists") == 0, F.col("influence"))), F.lit(0.0))).first()
+        now, step = now.drop("before"), step + 1
+    return now.select("member", "n_listed_by", "influence")

@@ -39,3 +39,16 @@ def test_approx_within_five_percent(spark, data_dir):
     exact = df.agg(F.count_distinct("pin_code")).first()[0]
     approx = plan.approx_distinct_pin_codes(df).first().n_pin_codes
     assert approx == pytest.approx(exact, rel=0.05)
+
+
+def test_area_totals_join_spellings_and_keep_null_places(spark):
+    df = spark.createDataFrame([("Goa", "North ", "x", 3, 1), (" GOA", "north", "x", 1, 0), ("Goa", None, "y", 0, 0),
+                                (None, "North", "x", 2, 2)],
+                               "state string, district string, sub_district string, ids_generated int, enrolments_rejected int")
+    assert rows(plan.area_totals(df)) == [
+        ("all", None, None, None, 6, 3, pytest.approx(100 / 3)),
+        ("district", "GOA", "NORTH", None, 4, 1, 20.0), ("district", "GOA", None, None, 0, 0, None),
+        ("district", None, "NORTH", None, 2, 2, 50.0),
+        ("state", "GOA", None, None, 4, 1, 20.0), ("state", None, None, None, 2, 2, 50.0),
+        ("sub_district", "GOA", "NORTH", "X", 4, 1, 20.0), ("sub_district", "GOA", None, "Y", 0, 0, None),
+        ("sub_district", None, "NORTH", "X", 2, 2, 50.0)]

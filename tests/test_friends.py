@@ -38,3 +38,20 @@ def test_suggestions_exclude_friends(spark):
 def test_adjacency_keeps_repeats(spark):
     edges = spark.createDataFrame([(1, 3), (1, 2), (1, 3), (2, 2)], "src long, dst long")
     assert rows(plan.adjacency_lists(edges)) == [(1, [2, 3, 3]), (2, [2])]
+
+
+def test_influence_of_a_small_graph(spark):
+    # 1 and 2 list each other, both list 3, which lists nobody; 4 is only known by a self-loop
+    edges = _edges(spark, [(1, 2), (1, 2), (2, 1), (1, 3), (2, 3), (4, 4)], both=False)
+    got = {r.member: (r.n_listed_by, r.influence) for r in plan.member_influence(edges).collect()}
+    assert {m: n for m, (n, _) in got.items()} == {1: 1, 2: 1, 3: 2, 4: 0}
+    values = {m: x for m, (_, x) in got.items()}
+    assert abs(sum(values.values()) - 1) < 1e-9
+    idle = values[3] + values[4]
+    given = {1: values[2] / 2, 2: values[1] / 2, 3: (values[1] + values[2]) / 2, 4: 0}
+    for member, received in given.items():
+        assert abs(values[member] / (0.15 / 4 + 0.85 * (received + idle / 4)) - 1) < 1e-4
+
+
+def test_influence_without_members(spark):
+    assert plan.member_influence(_edges(spark, [], both=False)).count() == 0

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.pairs import pairs_within
+from tessera.plans import rating_model
 from tessera.plans import recommend as plan
 from tests.conftest import rows
 
@@ -92,3 +93,37 @@ def test_pair_similarity_matches_full_similarity(spark, data_dir):
         (F.col("item1") == a) & (F.col("item2") == b)).collect()
     assert len(one) == 1 and one[0].score == pytest.approx(full[0].score)
     assert plan.pair_similarity(ratings, titles, (a, b), "no such title", t2).count() == 0
+
+
+def test_suggestions_leave_out_every_movie_with_a_rating_row(spark):
+    ratings = _ratings(spark, [(1, 10, 4.0), (1, 10, 2.0), (1, 11, 5.0), (1, 12, None), (2, 12, 1.0)])
+    near = spark.createDataFrame([(10, 20, 0.5), (11, 20, 0.1), (10, 12, 0.9), (11, 21, -0.2), (12, 22, 0.3), (11, 19, 0.4)],
+                                 "movie_id long, similar_movie_id long, score double")
+    got = [(u, m, n, round(s, 6), r) for u, m, n, s, r in rows(plan.suggestions_for_users(ratings, near))]
+    # 3.0 * 0.5 + 5.0 * 0.1 and 5.0 * 0.4 are equal, so the lower id comes first
+    assert got == [(1, 19, 1, 2.0, 1), (1, 20, 2, 2.0, 2), (2, 22, 1, 0.3, 1)]
+
+
+def test_rating_model_is_stored_and_keeps_held_out_ratings_apart(spark, scratch):
+    data = [(1, 10, 5.0, 1), (1, 11, 1.0, 2), (1, 11, 2.0, 2), (1, 12, 4.0, 2), (1, 13, None, 9), (2, 10, 4.0, 5), (3, 11, 1.0, 1)]
+    ratings = spark.createDataFrame(data, "user_id long, movie_id long, rating double, rated_at int")
+    marked = rating_model.with_held_out(ratings)
+    assert rows(marked, "user_id", "movie_id", "rating", "held_out") == [
+        (1, 10, 5.0, False), (1, 11, 2.0, False), (1, 12, 4.0, True), (2, 10, 4.0, False), (3, 11, 1.0, False)]
+    rating_model.fit(marked.filter("NOT held_out"), f"{scratch}/model", movie_weight=2, user_weight=1)
+    new = spark.createDataFrame([(1, 10), (9, 99)], "user_id long, movie_id long")
+    # mean 3; movie 10 is (2 + 1) / 4 above it, 11 is (1 + 2) / 4 below; user 1 adds (1.25 - 0.25) / 3
+    got = {r.user_id: r.predicted for r in rating_model.predict(new, f"{scratch}/model").collect()}
+    assert got == {1: pytest.approx(3 + 0.75 + 1 / 3), 9: pytest.approx(3.0)}
+
+
+def test_similar_titles_by_string_ids(spark):
+    ratings = spark.createDataFrame([(u, "b", float(x)) for u, x in enumerate((1, 2, 3))]
+                                    + [(u, "aX", float(x)) for u, x in enumerate((3, 2, 1))],
+                                    "user_id long, isbn string, book_rating double")
+    titles = spark.createDataFrame([("aX", "Garden"), ("b", "House")], "item_id string, title string")
+    got = plan.similar_items(ratings, titles, "ard", item="isbn", rating="book_rating").collect()
+    # opposite ratings of three users: correlation -1, shrunk by 3 / 53
+    assert [(r.item1, r.item2, r.title2, r.corr) for r in got] == [("aX", "b", "House", pytest.approx(-1.0))]
+    assert got[0].score == pytest.approx(-3 / 53)
+    assert plan.similar_items(ratings, titles, "House", item="isbn", rating="book_rating").count() == 0

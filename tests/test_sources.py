@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.sources import readers, writers
+from tessera.sources import csv_import, readers, writers
 
 
 def test_csv_round_trip_keeps_quotes_spaces_and_nulls(spark, scratch):
@@ -80,3 +80,18 @@ def test_document_paths_keep_special_characters(spark, scratch):
         fh.write("x")
     docs = dict(readers.read_documents(spark, f"{scratch}/docs", relative_to=f"{scratch}/docs").collect())
     assert docs == {"sub dir/a b+c%d.txt": "x"}
+
+
+def test_untyped_import_infers_types_and_keeps_text(spark, scratch):
+    # Values made up for the test: line breaks, quotes, outer spaces, and an empty string beside a null.
+    df = spark.createDataFrame(
+        [(1, 2.5, "a\r\nb\nc", "", "007", None, "9223372036854775808", " "), (-2, None, ' "x", y ', None, "+1", None, "1", "z")],
+        "n int, `x.y` double, t string, e string, d string, none string, big string, s string")
+    stamped = df.withColumn("at", F.lit("2018-01-02 03:04:05.000006").cast("timestamp_ntz"))
+    writers.write_csv(stamped, f"{scratch}/in", header=True)
+    report = csv_import.import_csv_tables(spark, {"made_up": f"{scratch}/in"}, f"{scratch}/out").collect()
+    assert [(r.column_name, r.column_type, r.n_rows, r.n_values) for r in report] == [
+        ("n", "bigint", 2, 2), ("x.y", "double", 2, 1), ("t", "string", 2, 2), ("e", "string", 2, 1), ("d", "bigint", 2, 2),
+        ("none", "string", 2, 0), ("big", "double", 2, 2), ("s", "string", 2, 2), ("at", "timestamp", 2, 2)]
+    back = spark.read.parquet(f"{scratch}/out/made_up")
+    assert sorted(back.select("n", "t", "e", "s", "at").collect()) == sorted(stamped.select("n", "t", "e", "s", "at").collect())

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import movies as movie_plan
 from tessera.plans import text as text_plan
-from tessera.streaming import incremental, sentiment, word_count
+from tessera.streaming import hashtags, incremental, sentiment, word_count
 from tests.conftest import rows
 
 
@@ -182,3 +182,20 @@ def test_sentiment_state_holds_only_distinct_tagged_posts(spark, scratch):
     query = sentiment.start_sentiment_stream(spark, inbox, lexicon, f"{scratch}/table", f"{scratch}/ckpt", "#music")
     query.awaitTermination()
     assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_trending_hashtags_count_late_and_repeated_posts_once(spark, scratch):
+    # Posts made up for the test.
+    def arrive(name, posts):
+        df = spark.createDataFrame(posts, "id long, created_at string, hashtags array<string>")
+        df.coalesce(1).write.json(f"{scratch}/inbox/{name}")
+        hashtags.start_hashtag_stream(spark, f"{scratch}/inbox/*", f"{scratch}/table", f"{scratch}/checkpoint",
+                                      state_partitions=2).awaitTermination()
+        return rows(hashtags.trending_hashtags(spark, f"{scratch}/table", k=2).selectExpr("string(day)", "hashtag", "n_posts", "rank"))
+
+    first = arrive("a", [(1, "2018-01-01T10:00:00", ["Music", "MUSIC", None]), (2, "2018-01-02T10:00:00", ["b", "a", "c"])])
+    assert first == [("2018-01-01", "music", 1, 1), ("2018-01-02", "a", 1, 1), ("2018-01-02", "b", 1, 2)]
+    second = arrive("b", [(1, "2018-01-01T10:00:00", ["music"]), (3, "2018-01-01T23:59:59", ["news", "music"]),
+                          (4, "2018-01-02T00:00:00", ["c"]), (5, "2018-01-03T00:00:00", [])])
+    assert second == [("2018-01-01", "music", 2, 1), ("2018-01-01", "news", 1, 2), ("2018-01-02", "a", 1, 2),
+                      ("2018-01-02", "c", 2, 1)]
