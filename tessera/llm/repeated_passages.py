@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tessera.llm.frames import covered, id_and_text, public_id, runs_from_mask
-from tessera.llm.repeats import repeated_runs, runs_by_text
+from tessera.llm.repeats import MOST_TOGETHER, repeated_runs, runs_by_text
 from tessera.llm.rolling import (Fragments, PackedTexts, anchored_fragments, gram_hashes, packed_texts, word_hashes,
                                  words)
 
@@ -25,13 +25,15 @@ RESULT_SCHEMA = ("doc_id long, n_words long, n_removed long, kept_sha256 string,
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 50) -> DataFrame:
+                             window: int = 50, most_together: int = MOST_TOGETHER) -> DataFrame:
     """Remove every word covered by a passage that also stands in a document of smaller id.
 
     A passage is ``window`` consecutive words (at least 8); words are runs of characters
     other than ASCII white space, compared unchanged. Passages are judged on the input,
     not on what is left of it. Returns one row per document: doc_id, n_words, n_removed,
-    kept_sha256 (hash of the kept words joined by one space) and kept_text.
+    kept_sha256 (hash of the kept words joined by one space) and kept_text. Anchors at which
+    more than ``most_together`` different fragments meet are compared window by window, with
+    the same result.
 
     A null or empty text has no words. A null id counts as smaller than all others.
     Equal rows with one id get equal results; they aren't repeats of each other. Other
@@ -40,7 +42,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     if window < SEED_WORDS:
         raise ValueError(f"window must be at least {SEED_WORDS} words")
     texts = id_and_text(docs, id_col, text_col)
-    runs = repeated_runs(texts, _cutter(window), _slicer(window), _extender(window), within_text=False)
+    runs = repeated_runs(texts, _cutter(window), _slicer(window), _extender(window), within_text=False,
+                         most_together=most_together)
     kept = texts.join(runs_by_text(runs), "doc_id", "left").mapInArrow(_remover(window), RESULT_SCHEMA)
     return kept.withColumn("doc_id", public_id())
 

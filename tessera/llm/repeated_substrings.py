@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tessera.llm.frames import covered, id_and_text, public_id, runs_from_mask
-from tessera.llm.repeats import repeated_runs, runs_by_text
+from tessera.llm.repeats import MOST_TOGETHER, repeated_runs, runs_by_text
 from tessera.llm.rolling import BYTE_VALUES, Fragments, PackedTexts, anchored_fragments, byte_gram_hashes
 
 SEED_BYTES = 32
@@ -24,14 +24,16 @@ RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_s
 
 
 def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                               length: int = 100) -> DataFrame:
+                               length: int = 100, most_together: int = MOST_TOGETHER) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Texts are UTF-8 bytes; a string never crosses the end of a text. Earlier means in a
     document of smaller id, or further ahead in the same document; overlapping strings
     count, and all are judged on the input. ``length`` is at least 32. Returns one row per
     document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and
-    kept_bytes (the remaining bytes, which may cut a character).
+    kept_bytes (the remaining bytes, which may cut a character). Anchors at which more than
+    ``most_together`` different fragments meet are compared window by window, with the same
+    result.
 
     A null text is empty. A null id counts as smaller than all others. Equal rows with
     one id get equal results; they aren't repeats of each other. Other columns are
@@ -40,7 +42,8 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     if length < SEED_BYTES:
         raise ValueError(f"length must be at least {SEED_BYTES} bytes")
     texts = id_and_text(docs, id_col, text_col)
-    runs = repeated_runs(texts, _cutter(length), _slicer(length), _comparer(length), within_text=True)
+    runs = repeated_runs(texts, _cutter(length), _slicer(length), _comparer(length), within_text=True,
+                         most_together=most_together)
     kept = texts.join(runs_by_text(runs), "doc_id", "left").mapInArrow(_remover(length), RESULT_SCHEMA)
     return kept.withColumn("doc_id", public_id())
 

@@ -11,12 +11,17 @@ anchor:
 3. fetch the text of the few that remain, different fragments with the same anchor,
    and hand them to the operator's own comparison.
 
+A passage that very many texts hold, each in its own context, has too many different
+fragments at one anchor for one task. Those are cut into single windows that go by a
+digest of their text: equal ones meet, once per batch, and the others are spread.
+
 A settled fragment is one whose windows all occur earlier. It travels on beside the
 others, so the work is one chain of steps, and a lost executor costs only its own part.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +36,10 @@ PIECE_SCHEMA = "key long, doc_id long, first int, last int, anchor int, settled
 RUN_SCHEMA = "doc_id long, first int, last int"
 #: Bytes of fragments that are compared at once.
 COMPARE_BYTES = 3 << 19
+#: Fragments at one anchor that are compared together; more are cut into windows.
+MOST_TOGETHER = 5000
+#: Stands in place of an anchor for a window that goes by its digest.
+BY_DIGEST = -1
 
 Cutter = Callable[[PackedTexts], tuple[Fragments, np.ndarray]]
 Slicer = Callable[[bytes, np.ndarray, np.ndarray], list[bytes]]
@@ -38,7 +47,7 @@ Comparer = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def repeated_runs(docs: DataFrame, cut: Cutter, slices: Slicer, compare: Comparer,
-                  within_text: bool) -> DataFrame:
+                  within_text: bool, most_together: int = MOST_TOGETHER) -> DataFrame:
     """Runs of windows (doc_id, first, last: window starts) that occur earlier in the corpus.
 
     ``docs`` has doc_id and text. ``cut`` deals the windows of packed texts to fragments,
@@ -54,14 +63,15 @@ def repeated_runs(docs: DataFrame, cut: Cutter, slices: Slicer, compare: Compare
              .withColumn("earliest", F.min(place).over(same_content))
              .withColumn("least", F.min("content").over(same_anchor))
              .withColumn("most", F.max("content").over(same_anchor))
+             .withColumn("crowded", F.count(F.lit(1)).over(same_anchor) > most_together)
              .withColumn("settled", F.col("settled") | (place > F.col("earliest")))
              .where(F.col("settled") | (F.col("least") != F.col("most"))))
     wanted = open_.groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first", "last", "anchor", "settled")).alias("fragments"))
+        F.collect_list(F.struct("key", "first", "last", "anchor", "settled", "crowded")).alias("fragments"))
     pieces = (docs.join(wanted, "doc_id")
-              .mapInArrow(_fetching(slices), PIECE_SCHEMA))
+              .mapInArrow(_fetching(slices, within_text), PIECE_SCHEMA))
     return (pieces.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(_comparing(compare), RUN_SCHEMA))
+            .mapInArrow(_comparing(compare, within_text), RUN_SCHEMA))
 
 
 def runs_by_text(runs: DataFrame) -> DataFrame:
@@ -91,10 +101,10 @@ def _combined(key, content, doc_id, first, last, anchor, within_text: bool) -> p
     key, content, doc_id, first, last, anchor = (x[order] for x in (key, content, doc_id, first, last, anchor))
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
-    settled = ~new
-    if not within_text:
-        head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else np.zeros(0, int)
-        settled &= doc_id > doc_id[head]
+    head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else np.zeros(0, int)
+    settled = doc_id > doc_id[head]
+    if within_text:
+        settled |= first > first[head]
     later = np.flatnonzero(settled)
     later = later[np.lexsort((first[later], doc_id[later]))]
     d, a, b = doc_id[later], first[later], last[later]
@@ -115,7 +125,25 @@ def _combined(key, content, doc_id, first, last, anchor, within_text: bool) -> p
                                       ["key", "content", "doc_id", "first", "last", "anchor", "settled"])
 
 
-def _fetching(slices: Slicer):
+def _windows(text: bytes, slices: Slicer, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all windows of some fragments, and two 64-bit halves of each window's digest."""
+    count = last - first + 1
+    start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+    digests = b"".join(hashlib.blake2b(w, digest_size=16).digest() for w in slices(text, start, start))
+    return start, np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
+def _by_digest(parts: list, within_text: bool, schema: pa.Schema) -> pa.RecordBatch:
+    """The windows (document, starts, digests) of one batch, equal ones combined."""
+    doc_id = np.repeat([d for d, _, _ in parts], [len(s) for _, s, _ in parts])
+    start, digest = np.concatenate([s for _, s, _ in parts]), np.concatenate([h for _, _, h in parts])
+    found = _combined(digest[:, 0], digest[:, 1], doc_id, start, start, np.full(len(start), BY_DIGEST), within_text)
+    halves = found["content"].to_numpy()
+    piece = pa.array([h.tobytes() for h in halves], pa.binary())
+    return pa.RecordBatch.from_arrays([piece if name == "piece" else found[name] for name in schema.names], schema=schema)
+
+
+def _fetching(slices: Slicer, within_text: bool):
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
                         ("anchor", pa.int32()), ("settled", pa.bool_()), ("piece", pa.binary())])
 
@@ -124,27 +152,48 @@ def _fetching(slices: Slicer):
             texts = batch.column("text").cast(pa.large_binary())
             ids = batch.column("doc_id").to_numpy()
             lists = batch.column("fragments")
+            crowds = []
             for i in range(batch.num_rows):
                 own = pa.RecordBatch.from_struct_array(lists[i].values)
                 first, last = own["first"].to_numpy(), own["last"].to_numpy()
                 settled = own["settled"].to_numpy(zero_copy_only=False)
+                crowded = own["crowded"].to_numpy(zero_copy_only=False) & ~settled
+                if crowded.any():
+                    crowds.append((ids[i], *_windows(texts[i].as_py(), slices, first[crowded], last[crowded])))
+                    own = own.filter(pa.array(~crowded))
+                    first, last, settled = first[~crowded], last[~crowded], settled[~crowded]
                 piece = np.full(len(first), b"", object)
                 if not settled.all():
                     piece[~settled] = slices(texts[i].as_py(), first[~settled], last[~settled])
                 yield pa.RecordBatch.from_arrays(
                     [own["key"], pa.array(np.full(len(first), ids[i])), own["first"], own["last"],
                      own["anchor"], own["settled"], pa.array(piece, pa.binary())], schema=schema)
+            if crowds:
+                yield _by_digest(crowds, within_text, schema)
     return pieces_of
 
 
-def _comparing(compare: Comparer):
+def _repeated_windows(table: pa.Table, within_text: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows whose digest stands earlier."""
+    digest = np.frombuffer(b"".join(table["piece"].to_pylist()), np.int64)
+    found = _combined(table["key"].to_numpy(), digest,
+                      *(table[name].to_numpy() for name in ("doc_id", "first", "last", "anchor")), within_text)
+    found = found.filter(found["settled"])
+    return tuple(found[name].to_numpy() for name in ("doc_id", "first", "last"))
+
+
+def _comparing(compare: Comparer, within_text: bool):
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", COMPARE_BYTES):
             settled = table["settled"].to_numpy()
-            done, rest = table.filter(pa.array(settled)), table.filter(pa.array(~settled))
-            found = compare(rest.combine_chunks()) if rest.num_rows else (np.zeros(0, np.int64),) * 3
+            by_digest = ~settled & (table["anchor"].to_numpy() == BY_DIGEST)
+            done, windows, rest = (table.filter(pa.array(own)) for own in (settled, by_digest, ~settled & ~by_digest))
+            found = [tuple(done[name].to_numpy() for name in ("doc_id", "first", "last"))]
+            if windows.num_rows:
+                found.append(_repeated_windows(windows, within_text))
+            if rest.num_rows:
+                found.append(compare(rest.combine_chunks()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate((done[name].to_numpy(), values)).astype(kind))
-                 for name, values, kind in zip(("doc_id", "first", "last"), found, ("int64", "int32", "int32"))],
-                ["doc_id", "first", "last"])
+                [pa.array(np.concatenate(values).astype(kind))
+                 for values, kind in zip(zip(*found), ("int64", "int32", "int32"))], ["doc_id", "first", "last"])
     return runs_of

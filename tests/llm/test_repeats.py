@@ -61,20 +61,26 @@ def by_id(rows):
     return sorted((tuple(r) for r in rows), key=lambda r: (r[0] is None, r[0] or 0))
 
 
+#: How many fragments may meet at an anchor: nearly all go window by window, some do, none does.
+TOGETHER = (1, 6, 5000)
+
+
+@pytest.mark.parametrize("together", TOGETHER)
 @pytest.mark.parametrize("window,vocabulary", [(9, "a b c d é ff".split()), (50, [f"w{i}" for i in range(500)])])
-def test_passages(spark, window, vocabulary):
+def test_passages(spark, window, vocabulary, together):
     rows = invented(1, vocabulary, window)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    found = remove_repeated_passages(docs, window=window).drop("kept_text").collect()
+    found = remove_repeated_passages(docs, window=window, most_together=together).drop("kept_text").collect()
     real = [r for r in rows if r[0] is not None]
     assert by_id(found) == by_id([*passages(real, window), (None, 1, 0, hashlib.sha256(b"x").hexdigest())])
 
 
+@pytest.mark.parametrize("together", TOGETHER)
 @pytest.mark.parametrize("length,vocabulary", [(32, "a b c d é ff".split()), (100, [f"w{i}" for i in range(500)])])
-def test_substrings(spark, length, vocabulary):
+def test_substrings(spark, length, vocabulary, together):
     rows = invented(2, vocabulary, length // 2)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    found = remove_repeated_substrings(docs, length=length).drop("kept_bytes").collect()
+    found = remove_repeated_substrings(docs, length=length, most_together=together).drop("kept_bytes").collect()
     real = [r for r in rows if r[0] is not None]
     assert by_id(found) == by_id([*substrings(real, length), (None, 1, 0, 0, hashlib.sha256(b"x").hexdigest())])
 
@@ -95,8 +101,9 @@ def test_same_id_twice_and_other_columns(spark):
     # made up for the test: one row delivered twice, and columns named like the results
     text = " ".join(map(str, range(80)))
     docs = spark.createDataFrame([(1, text, 5, "x"), (1, text, 5, "x")], "doc_id long, text string, n_words int, runs string")
-    assert {tuple(r)[:3] for r in remove_repeated_passages(docs).collect()} == {(1, 80, 0)}
-    assert {tuple(r)[:3] for r in remove_repeated_substrings(docs).collect()} == {(1, len(text), 0)}
+    for docs in (docs.coalesce(1), docs.repartition(2)):
+        assert {tuple(r)[:3] for r in remove_repeated_passages(docs).collect()} == {(1, 80, 0)}
+        assert {tuple(r)[:3] for r in remove_repeated_substrings(docs).collect()} == {(1, len(text), 0)}
 
 
 def test_empty_table(spark):
