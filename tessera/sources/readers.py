@@ -57,7 +57,8 @@ def read_documents(spark: SparkSession, path: str, relative_to: str | None = Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
-             sep: str = ",", null_value: str = "", by_name: bool = False) -> DataFrame:
+             sep: str = ",", null_value: str = "", by_name: bool = False,
+             multi_line: bool = False) -> DataFrame:
     """Delimited text with quoted fields (``"a, b"``; ``""`` inside quotes is a quote).
 
     ``null_value`` is the field text that stands for null. With the default
@@ -67,22 +68,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
     A schema is applied to the fields by position. With ``by_name`` (and a
     header) the schema's columns are instead looked up by their header names,
     in any order, and fields that do not parse as their type become null.
+
+    ``multi_line`` lets quoted fields hold line breaks; each file is then read by one task.
     """
     if by_name and header:
         wanted = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        raw = _csv_reader(spark, header, sep, null_value).csv(path)
+        raw = _csv_reader(spark, header, sep, null_value, multi_line).csv(path)
         return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in wanted.fields])
-    return _csv_reader(spark, header, sep, null_value).schema(schema).csv(path)
+    return _csv_reader(spark, header, sep, null_value, multi_line).schema(schema).csv(path)
 
 
-def _csv_reader(spark: SparkSession, header: bool, sep: str, null_value: str):
-    return (spark.read
+def _csv_reader(spark: SparkSession, header: bool, sep: str, null_value: str, multi_line: bool):
+    reader = spark.read.option("lineSep", "\n") if multi_line else spark.read
+    return (reader
             .option("nullValue", null_value)
             .option("header", header)
             .option("sep", sep)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", False)
+            .option("multiLine", multi_line)
             .option("mode", "PERMISSIVE")
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT))

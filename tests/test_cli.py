@@ -1,11 +1,12 @@
-from tessera.__main__ import main, table_jobs
+from tessera.__main__ import main, report_jobs
+from tessera.sources import writers
 
 
-def test_list_names_every_table_job(capsys):
+def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
-    assert listed == set(table_jobs())
-    assert {"top_destinations", "item_similarity", "total_sort"} <= listed
+    assert listed == set(report_jobs())
+    assert {"top_destinations", "item_similarity", "total_sort", "movie_recommendation_report"} <= listed
 
 
 def test_run_writes_the_report(spark, data_dir, scratch):
@@ -13,3 +14,17 @@ def test_run_writes_the_report(spark, data_dir, scratch):
     assert main(["run", "top_destinations", "--tables", f"{data_dir}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 20
     assert main(["run", "no_such_report", "--tables", data_dir]) == 2
+
+
+def test_run_a_report_over_files(spark, scratch):
+    ratings = spark.createDataFrame([(u, m, float(r), None) for u in range(3) for m, r in ((1, u), (2, 2 * u))],
+                                    "user_id long, movie_id long, rating double, rated_at timestamp_ntz")
+    writers.write_csv(ratings, f"{scratch}/ratings", header=True)
+    titles = spark.createDataFrame([(1, "Garden"), (2, "House")], "movie_id long, title string")
+    writers.write_csv(titles, f"{scratch}/titles", sep="|")
+    run = ["run", "movie_recommendation_report", "--out", f"{scratch}/out", "--set", f"ratings_csv={scratch}/ratings",
+           "--set", f"titles_path={scratch}/titles"]
+    assert main(run) == 2  # no search text
+    assert main([*run, "--set", "search=Gard", "--set", "colour=red"]) == 2
+    assert main([*run, "--set", "search=Gard"]) == 0
+    assert [(r.title1, r.title2) for r in spark.read.parquet(f"{scratch}/out").collect()] == [("Garden", "House")]

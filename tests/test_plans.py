@@ -1,11 +1,15 @@
 """Physical-plan properties that matter at scale."""
 
+import inspect
+
 import pytest
 
-from tessera.__main__ import table_jobs
+from tessera.__main__ import report_jobs
 from tessera.jobs import movies, recommend, sentiment
 
-JOBS = table_jobs()
+#: Jobs that need no more than a folder of tables.
+JOBS = {name: job for name, job in report_jobs().items()
+        if [p for p, v in inspect.signature(job).parameters.items() if v.default is v.empty] == ["spark", "tables"]}
 
 
 def _executed(df):

@@ -95,3 +95,9 @@ def test_untyped_import_infers_types_and_keeps_text(spark, scratch):
         ("none", "string", 2, 0), ("big", "double", 2, 2), ("s", "string", 2, 2), ("at", "timestamp", 2, 2)]
     back = spark.read.parquet(f"{scratch}/out/made_up")
     assert sorted(back.select("n", "t", "e", "s", "at").collect()) == sorted(stamped.select("n", "t", "e", "s", "at").collect())
+
+
+def test_csv_with_line_breaks_in_fields(spark, scratch):
+    df = spark.createDataFrame([(1, "two\nlines"), (2, "one")], "id long, title string")
+    writers.write_csv(df, f"{scratch}/t", header=True)
+    assert sorted(readers.read_csv(spark, f"{scratch}/t", "id long, title string", multi_line=True).collect()) == sorted(df.collect())
