@@ -8,6 +8,7 @@ gives a calibrated probability.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from tessera.session import checkpoint_root
 
-GRAM = 6
+#: Shortest match of the compressor, and length of the runs by which toxic and ordinary texts are told apart.
+MATCH = 6
+RUN = 8
+#: A run is typical if it is surely more than this many times as frequent in toxic texts as in ordinary ones.
+ENRICHED = 3
+#: Log of the odds against a run passing by chance; a sample holds a few million different runs.
+SURE = 14
 WINDOW = 48
 #: Bytes saved by the toxic dictionary from which on a window counts, for each feature.
 SAVED = (2, 4, 6, 8)
@@ -32,10 +39,10 @@ def lowered(text: str | None) -> bytes:
     return (text or "").lower().encode(errors="replace")
 
 
-def grams(data: bytes) -> np.ndarray:
-    """All runs of six bytes, each as one number."""
-    n = max(0, len(data) - GRAM + 1)
-    return np.ndarray(n, np.uint64, data + bytes(8), strides=(1,)) & np.uint64((1 << 8 * GRAM) - 1)
+def grams(data: bytes, length: int = RUN) -> np.ndarray:
+    """All runs of ``length`` bytes, at most eight, each as one number."""
+    n = max(0, len(data) - length + 1)
+    return np.ndarray(n, np.uint64, data + bytes(8), strides=(1,)) & np.uint64((1 << 8 * length) - 1)
 
 
 @dataclass
@@ -68,7 +75,7 @@ class ToxicityModel:
 
 def _compressor(content: bytes):
     params = zstandard.ZstdCompressionParameters(
-        min_match=GRAM, strategy=zstandard.STRATEGY_LAZY, window_log=15, hash_log=13, chain_log=13, search_log=4,
+        min_match=MATCH, strategy=zstandard.STRATEGY_LAZY, window_log=15, hash_log=13, chain_log=13, search_log=4,
         write_content_size=False, write_dict_id=False)
     content = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=params)
@@ -80,8 +87,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     """Learn from at most ``sample_rows`` labelled documents of either class, chosen by a hash of their id.
 
     The ordinary dictionary is trained on passages of ordinary texts. The toxic one also
-    holds the passages that toxic texts repeat and ordinary ones don't: those made of runs
-    of six bytes found in 3% of the toxic texts and 30 times as rarely in ordinary ones.
+    holds the typical passages of all toxic texts, the most frequent first: those made of runs
+    of eight bytes that are more frequent in toxic texts than chance explains. How many of
+    the toxic texts hold a run doesn't matter, so a rarer language's insults count as well.
     Rows with a null label are left out. Without toxic examples every text scores low.
     """
     checkpoint_root(docs.sparkSession)
@@ -96,15 +104,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
 
     frequency = (sample.mapInArrow(_gram_documents, "gram long, toxic long, ordinary long").groupBy("gram")
                  .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    typical = frequency.where(F.col("toxic") >= max(3, 0.03 * n.get(1, 0))).where(
-        F.col("toxic") * max(1, n.get(0, 0)) >= 30 * n.get(1, 0) * (F.col("ordinary") + 1)).select("gram")
-    typical = np.sort(typical.toArrow()["gram"].to_numpy().astype(np.uint64))
-    repeated = (sample.where("toxic = 1").mapInArrow(_passages(typical), "passage binary").groupBy("passage").count()
-                .orderBy(F.desc("count"), "passage").limit(TOXIC_BYTES).collect())
+    typical = np.sort(_typical(frequency, n.get(1, 0), n.get(0, 0)).toArrow()["gram"].to_numpy().view(np.uint64))
+    passages = (sample.where("toxic = 1").mapInArrow(_passages(typical), "passage binary").groupBy("passage").count()
+                .orderBy(F.desc("count"), "passage").limit(40_000).collect())
     windows = (sample.where("toxic = 0").mapInArrow(_windows, "passage binary")
                .orderBy(F.xxhash64("passage"), "passage").limit(40_000).toArrow()["passage"].to_pylist())
     ordinary = _trained(windows)
-    model = ToxicityModel(ordinary, _toxic_content(repeated) + ordinary, np.zeros(2 + len(SAVED)))
+    model = ToxicityModel(ordinary, _toxic_content(passages) + ordinary, np.zeros(2 + len(SAVED)))
 
     rows = sample.mapInArrow(_featured(model), "toxic int, features array<double>").toArrow()
     if len(n) == 2:
@@ -157,8 +163,19 @@ def _featured(model: ToxicityModel):
     return featured
 
 
+def _typical(frequency: DataFrame, n_toxic: int, n_ordinary: int) -> DataFrame:
+    """The runs whose share of toxic texts is too high for a run that is ``ENRICHED`` times as frequent there."""
+    expected = ENRICHED * max(1, n_toxic) / (ENRICHED * max(1, n_toxic) + max(1, n_ordinary))
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    share = toxic / (toxic + ordinary)
+    # Chernoff's bound on the chance of so high a share
+    odds = toxic * (F.log(share) - math.log(expected)) + F.when(
+        ordinary > 0, ordinary * (F.log(1 - share) - math.log(1 - expected))).otherwise(0)
+    return frequency.where(toxic > 0).where((share > expected) & (odds > SURE)).select("gram")
+
+
 def _gram_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of either class each run of six bytes occurs."""
+    """In how many texts of either class each run of eight bytes occurs."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy()
         own = [np.unique(grams(lowered(t))) for t in batch.column("text").to_pylist()]
@@ -167,19 +184,19 @@ def _gram_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         gram, place = np.unique(np.concatenate(own), return_inverse=True)
         label = np.repeat(toxic, [len(g) for g in own])
         counts = [np.bincount(place[label == t], minlength=len(gram)).astype(np.int64) for t in (1, 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int64)), *map(pa.array, counts)],
+        yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), *map(pa.array, counts)],
                                          ["gram", "toxic", "ordinary"])
 
 
 def _passages(typical: np.ndarray):
-    """The longest stretches of each text that consist of typical grams."""
+    """The longest stretches of each text that consist of typical grams, each once per text."""
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text in map(lowered, batch.column("text").to_pylist()):
                 found = np.isin(grams(text), typical).astype(np.int8)
                 edges = np.diff(np.concatenate(([0], found, [0])))
-                out.extend(text[a:b + GRAM - 1] for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)))
+                out.extend({text[a:b + RUN - 1] for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))})
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["passage"])
     return passages
 
@@ -206,7 +223,7 @@ def _toxic_content(repeated) -> bytes:
     content: list[bytes] = []
     size = 0
     for passage, _ in repeated:
-        new = set(grams(bytes(passage)).tolist()) - seen
+        new = set(grams(bytes(passage), MATCH).tolist()) - seen
         if new and size + len(passage) <= TOXIC_BYTES:
             content.append(bytes(passage))
             size += len(passage)

@@ -53,6 +53,26 @@ def test_toxicity_held_out(spark):
     assert {r.predicted for r in score_toxicity(docs, fit_toxicity_model(docs, labels.where("false"))).collect()} == {0}
 
 
+def test_insults_of_a_smaller_language(spark):
+    # the insults are made up for the test; a few ordinary texts quote one
+    random.seed(6)
+    rows, labels = [], []
+    for i in range(1200):
+        lang, toxic = "ab"[i % 4 == 0] * 2, i % 5 == 0
+        words = sentence(lang, 100).split()
+        for _ in range(4 if toxic else i % 100 == 4):
+            words[random.randrange(len(words))] = "grobbeldunk" if lang == "aa" else "zwackelfurz"
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = fit_toxicity_model(docs, labels.where("doc_id < 800"))
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, model).collect()}
+    for smaller in (False, True):
+        held_out = [i for i in range(800, 1200) if i % 5 == 0 and (i % 4 == 0) == smaller]
+        assert sum(found[i] for i in held_out) >= 0.9 * len(held_out)
+
+
 @pytest.mark.parametrize("url,host,path,rule,verdict", [
     ("https://A.org/x?q#f", "a.org", "/x", "org/", "allow"),
     ("http://www.example.org/es/1", "www.example.org", "/es/1", "example.org/es/", "block"),
