@@ -27,6 +27,8 @@ ENRICHED = 3
 #: Log of the odds against a run passing by chance; a sample holds a few million different runs.
 SURE = 14
 WINDOW = 48
+#: Bytes that a window shares with the one before, so that a word on a border is whole in one of them.
+OVERLAP = 16
 #: Bytes saved by the toxic dictionary from which on a window counts, for each feature.
 SAVED = (2, 4, 6, 8)
 ORDINARY_BYTES = 12_000
@@ -65,8 +67,9 @@ class ToxicityModel:
             self._compressors = [_compressor(d) for d in (self.ordinary, self.toxic)]
         plain, toxic = self._compressors
         lead, data = self.ordinary[-LEAD:], lowered(text)
+        starts = range(0, max(len(data) - OVERLAP, min(len(data), 1)), WINDOW - OVERLAP)
         saved = np.fromiter((len(plain(lead + data[i:i + WINDOW])) - len(toxic(lead + data[i:i + WINDOW]))
-                             for i in range(0, len(data), WINDOW)), np.int64, -(-len(data) // WINDOW))
+                             for i in starts), np.int64, len(starts))
         return np.array([1.0, np.log1p(len(saved)), *(np.log1p((saved >= s).sum()) for s in SAVED)])
 
     def score(self, text: str | None) -> float:

@@ -2,13 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.language_id import fit_language_model, identify_languages
 from tessera.llm.packing import pack_documents
 from tessera.llm.source_mixing import mix_sources, mixed_documents, taken_words
-from tessera.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from tessera.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 from tessera.llm.url_filter import judge_urls
 
 VOICES = {"aa": "ka lo mi ta ru".split(), "bb": "sch ein ung der ich".split()}
@@ -73,6 +74,13 @@ def test_insults_of_a_smaller_language(spark):
         assert sum(found[i] for i in held_out) >= 0.9 * len(held_out)
 
 
+def test_an_insult_counts_wherever_it_stands():
+    # the insult is made up for the test
+    model = ToxicityModel(b"." * 64, b"zwackelf" + b"." * 64, np.zeros(6))
+    found = [model.features("." * i + "zwackelf" + "." * (120 - i))[2] for i in range(120)]
+    assert min(found) > 0
+
+
 @pytest.mark.parametrize("url,host,path,rule,verdict", [
     ("https://A.org/x?q#f", "a.org", "/x", "org/", "allow"),
     ("http://www.example.org/es/1", "www.example.org", "/es/1", "example.org/es/", "block"),
