@@ -1,16 +1,19 @@
-"""The operators applied to whole tables of a folder: documents, labels, embeddings."""
+"""The operators applied to whole tables of a folder: documents, labels, embeddings, benchmark."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.llm.decontamination import find_contamination
 from tessera.llm.exact_dedup import exact_copies
+from tessera.llm.importance_resampling import resample_by_importance
 from tessera.llm.language_id import fit_language_model, fold, identify_languages
 from tessera.llm.packing import pack_documents
 from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.llm.repeated_substrings import remove_repeated_substrings
 from tessera.llm.similar_documents import near_duplicates
 from tessera.llm.similar_vectors import similar_vectors
+from tessera.llm.source_divergence import source_divergence
 from tessera.llm.source_mixing import taken_words
 from tessera.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -81,3 +84,20 @@ def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more."""
     return similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in a passage of ten words shared with the benchmark."""
+    found = find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        "contaminated")
+
+
+def documents_like_the_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, those whose words resemble the benchmark's more often."""
+    return resample_by_importance(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
