@@ -26,6 +26,8 @@ MOST_ENTRIES = 2_000_000
 WHOLE = 1_000_000_000
 #: Entries of the matrices that one step of the comparison uses.
 COMPARE_ENTRIES = 1 << 20
+#: Parts that the terms of one language are compared in.
+SALTS = 64
 
 KEYS = ["lang", "term", "source"]
 STRIPES = "lang string, term string, docs long, sources array<string>, counts array<long>"
@@ -73,7 +75,10 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
                .agg(F.sort_array(F.collect_list(F.struct("sources", F.coalesce("n", F.lit(0)).alias("n")))).alias("all"))
                .join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms")), "lang", "left")
                .select("lang", F.col("all.sources").alias("names"), F.col("all.n").alias("totals"), "n_terms"))
-    found = (terms.join(sources, "lang").sortWithinPartitions("lang", "term")
+    # a language's terms meet its sources in many tasks, not in one
+    salted = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    found = (terms.withColumn("salt", F.pmod(F.xxhash64("term"), F.lit(SALTS)).cast("int"))
+             .join(salted, ["lang", "salt"]).sortWithinPartitions("lang", "term")
              .mapInArrow(_compared(top_terms), FINDINGS).checkpoint())
     no_difference = (sources.select("lang", "names", F.explode("names").alias("source"))
                      .select("lang", "source", F.lit("pair").alias("part"), F.explode("names").alias("item"),
