@@ -43,7 +43,8 @@ def test_toxicity_held_out(spark):
                 words[random.randrange(len(words))] = random.choice(["grobbeldunk", "fizzlewort"])
         rows.append((i, " ".join(words), i))
         labels.append((i, int(i % 5 == 0)))
-    docs = spark.createDataFrame(rows + [(900, None, 0), (901, "", 0)], "doc_id long, text string, score int")
+    docs = spark.createDataFrame(rows + [(900, None, 0), (901, "", 0)], "doc_id long, text string, score int").withColumns(
+        {"id": F.lit("clash"), "toxic": F.lit("clash"), "half": F.lit("clash")})
     labels = spark.createDataFrame(labels + [(5000, 1), (2, None)], "doc_id long, toxic int")
     model = fit_toxicity_model(docs, labels.where("doc_id < 400"))
     found = {r.doc_id: r for r in score_toxicity(docs, model).collect()}
