@@ -75,13 +75,29 @@ def test_similar_documents(spark):
     assert {r.doc_id for r in kept.collect()} == set(root.values()) and kept.columns == docs.columns
 
 
-def test_a_group_larger_than_a_block(spark, monkeypatch):
-    monkeypatch.setattr("tessera.llm.similar_documents.BLOCK_ROWS", 10)
+def test_groups_larger_than_a_block_and_crowded_nodes(spark):
     random.seed(5)
-    base = [f"w{i}" for i in range(200)]
-    rows = [(i, " ".join(base[:100 + i % 3] + [f"x{i}"] + base[101:])) for i in range(95)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+    base = [[f"w{random.randrange(10 ** 6)}" for _ in range(200)] for _ in range(3)]
+    rows = []
+    for i in range(240):
+        words = list(base[i % 3])
+        for _ in range(random.randint(0, 9)):
+            words[random.randrange(200)] = f"x{random.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(w[j:j + 5]) for w in [t.split()] for j in range(196)} for i, t in rows}
+    root = groups(sorted(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), small_node=4, block_rows=10)
+    assert {r.doc_id: r.component_id for r in found.collect()} == root
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    one, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"x{i}" for i in range(50))
+    rows = [(None, one), (None, other), (None, one), (2, one), (2, other), (5, "alone " * 9), (None, "y z"), (None, "y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 4
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted(
+        [(2, one), (2, other), (5, "alone " * 9), (None, "y z")], key=str)
 
 
 def test_lattice_points_are_the_nearest():
