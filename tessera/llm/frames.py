@@ -8,20 +8,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Stands for a null id while documents are compared; real ids must be larger.
-NULL_ID = -(1 << 63)
+from tessera.operators.ranking import global_row_number
 
+def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame | None]:
+    """Texts with a ``doc_id`` that no two different texts share, and what the ids stand for.
 
-def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the two columns an operator works on, so that other columns can't clash."""
-    return docs.select(
-        F.coalesce(docs[id_col].cast("long"), F.lit(NULL_ID)).alias("doc_id"),
-        docs[text_col].cast("string").alias("text"))
-
-
-def public_id(column: str = "doc_id"):
-    """The id as the caller knows it: null again where it was null."""
-    return F.nullif(F.col(column), F.lit(NULL_ID))
+    Usually these are the caller's ids, and the second value is None. Where ids are missing
+    or stand for several texts, all texts are numbered by id, nulls first, and by a hash of the
+    text; ``original_ids`` translates back. Rows that repeat both have one number.
+    """
+    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    if texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL").isEmpty():
+        return texts, None
+    texts = texts.select(F.struct("doc_id", F.xxhash64("text").alias("content")).alias("of"), "text")
+    numbers = global_row_number(texts.select("of").distinct(), [F.asc("of")], "doc_id", "long")
+    return texts.join(numbers, "of").select("doc_id", "text"), numbers.select("doc_id", F.col("of.doc_id").alias("original"))
+
+
+def original_ids(rows: DataFrame, numbers: DataFrame | None) -> DataFrame:
+    """The rows with the ids that the caller knows."""
+    if numbers is None:
+        return rows
+    return rows.join(numbers, "doc_id").withColumn("doc_id", F.col("original")).drop("original")
 
 
 def _small(batches: Iterable[pa.RecordBatch], about_bytes: int) -> Iterator[pa.RecordBatch]:

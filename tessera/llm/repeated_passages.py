@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.frames import covered, id_and_text, public_id, runs_from_mask
+from tessera.llm.frames import covered, numbered_texts, original_ids, runs_from_mask
 from tessera.llm.repeats import MOST_TOGETHER, repeated_runs, runs_by_text
 from tessera.llm.rolling import (Fragments, PackedTexts, anchored_fragments, gram_hashes, packed_texts, word_hashes,
                                  words)
@@ -36,16 +36,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     the same result.
 
     A null or empty text has no words. A null id counts as smaller than all others.
-    Equal rows with one id get equal results; they aren't repeats of each other. Other
-    columns are ignored. An empty table gives an empty result.
+    Different texts with one id, or with none, are documents of their own, one after the
+    other. Equal rows with one id get equal results; they aren't repeats of each other.
+    Other columns are ignored. An empty table gives an empty result.
     """
     if window < SEED_WORDS:
         raise ValueError(f"window must be at least {SEED_WORDS} words")
-    texts = id_and_text(docs, id_col, text_col)
+    texts, numbers = numbered_texts(docs, id_col, text_col)
     runs = repeated_runs(texts, _cutter(window), _slicer(window), _extender(window), within_text=False,
                          most_together=most_together)
     kept = texts.join(runs_by_text(runs), "doc_id", "left").mapInArrow(_remover(window), RESULT_SCHEMA)
-    return kept.withColumn("doc_id", public_id())
+    return original_ids(kept, numbers)
 
 
 def _cutter(window: int):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.frames import covered, id_and_text, public_id, runs_from_mask
+from tessera.llm.frames import covered, numbered_texts, original_ids, runs_from_mask
 from tessera.llm.repeats import MOST_TOGETHER, repeated_runs, runs_by_text
 from tessera.llm.rolling import BYTE_VALUES, Fragments, PackedTexts, anchored_fragments, byte_gram_hashes
 
@@ -35,17 +35,18 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     ``most_together`` different fragments meet are compared window by window, with the same
     result.
 
-    A null text is empty. A null id counts as smaller than all others. Equal rows with
+    A null text is empty. A null id counts as smaller than all others. Different texts with
+    one id, or with none, are documents of their own, one after the other. Equal rows with
     one id get equal results; they aren't repeats of each other. Other columns are
     ignored. An empty table gives an empty result.
     """
     if length < SEED_BYTES:
         raise ValueError(f"length must be at least {SEED_BYTES} bytes")
-    texts = id_and_text(docs, id_col, text_col)
+    texts, numbers = numbered_texts(docs, id_col, text_col)
     runs = repeated_runs(texts, _cutter(length), _slicer(length), _comparer(length), within_text=True,
                          most_together=most_together)
     kept = texts.join(runs_by_text(runs), "doc_id", "left").mapInArrow(_remover(length), RESULT_SCHEMA)
-    return kept.withColumn("doc_id", public_id())
+    return original_ids(kept, numbers)
 
 
 def rotation_order(data: np.ndarray, depth: int) -> np.ndarray:

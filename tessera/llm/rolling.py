@@ -19,8 +19,8 @@ MIX_2 = np.uint64(0x94D049BB133111EB)
 BASE = 0x5851F42D4C957F2D  # odd, so that it has an inverse modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-#: Position bits of a sliding minimum; the packed arrays must be shorter than this.
-POSITION_BITS = 30
+#: Position bits of a sliding minimum. No string of Spark's has more than 2**31 - 1 bytes.
+POSITION_BITS = 31
 POSITION_MASK = np.uint64((1 << POSITION_BITS) - 1)
 
 

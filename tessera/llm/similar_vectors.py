@@ -15,13 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.frames import NULL_ID, public_id, whole_groups
+from tessera.llm.frames import whole_groups
 from tessera.llm.groups import components, in_blocks, linked_roots
 from tessera.llm.rolling import BASE, mix
 from tessera.session import checkpoint_root
 
 BLOCK_ROWS = 1000
 COMPARE_BYTES = 8 << 20
+#: Parts that the copies of one vector are split into.
+SALTS = 32
+#: Stands for a null id while vectors are compared; real ids must be larger.
+NULL_ID = -(1 << 63)
 
 
 def shortest_vectors() -> np.ndarray:
@@ -74,23 +78,33 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                           vectors[vector_col].cast("array<double>").alias("vector"),
                           vectors[label_col].cast("string").alias("label"))
     sound = rows.where("vector IS NOT NULL AND label IS NOT NULL")
-    placed = sound.mapInArrow(_placer(tables, probes, cell),
-                              "vec_id long, unit binary, homes array<long>, visits array<long>").checkpoint()
-    stands = placed.select("vec_id", "unit", "homes", "visits", F.posexplode(F.concat("homes", "visits")).alias("at", "cell"))
+    placed = (sound.mapInArrow(_placer(tables, probes, cell), "vec_id long, unit binary, homes array<long>, visits array<long>")
+              .withColumn("key", F.concat_ws(" ", F.md5("unit"), F.col("homes")[0].cast("string")))
+              .withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(SALTS))).checkpoint())
+    # equal vectors are linked without comparison: the first stands for all, and counts as many
+    copies = (placed.groupBy("key", "salt").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("n"))
+              .groupBy("key").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.collect_list("salt").alias("salts"))
+              .select("key", "first", "n", F.explode("salts").alias("salt")))
+    members = placed.join(copies, ["key", "salt"]).checkpoint()
+    distinct = members.where(F.col("vec_id") == F.col("first")).dropDuplicates(["key"])
+    stands = distinct.select("vec_id", "n", "unit", "homes", "visits", F.posexplode(F.concat("homes", "visits")).alias("at", "cell"))
     # a cell needs someone at home and someone to meet
     used = (stands.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.min("at").alias("at_home"))
             .where(F.col("size") > 1).where(F.col("at_home") < tables).drop("at_home"))
     rows_by_cell = in_blocks(stands.join(used, "cell"), "cell", "vec_id", "size", BLOCK_ROWS)
-    found = (rows_by_cell.select("bucket", "side", "cell", "vec_id", "unit", "homes", "visits")
+    found = (rows_by_cell.select("bucket", "side", "cell", "vec_id", "n", "unit", "homes", "visits")
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_linker(cosine, tables, probes), "vec_id long, root long, n_links long").checkpoint())
-    links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    others = found.groupBy(F.col("vec_id").alias("found")).agg(F.sum("n_links").alias("others"))
+    links = (members.join(others, F.col("first") == F.col("found"), "left").groupBy("vec_id")
+             .agg(F.sum(F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
+    groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))
+                        .union(members.select("vec_id", "first")))
+    public = {c: F.nullif(F.col(c), F.lit(NULL_ID)).alias(c) for c in ("vec_id", "component_id")}
     return (rows.select("vec_id").distinct().join(links, "vec_id", "left")
             .join(groups, F.col("vec_id") == F.col("node"), "left")
             .withColumn("component_id", F.coalesce("component", "vec_id"))
-            .select(public_id("vec_id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    public_id("component_id").alias("component_id"),
+            .select(public["vec_id"], F.coalesce("n_links", F.lit(0)).alias("n_links"), public["component_id"],
                     (F.col("vec_id") == F.col("component_id")).alias("kept")))
 
 
@@ -166,7 +180,7 @@ def _linker(cosine: float, tables: int, probes: int):
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", COMPARE_BYTES):
             table = table.combine_chunks()
-            ids, side, cell = (table[c].to_numpy() for c in ("vec_id", "side", "cell"))
+            ids, side, cell, copies = (table[c].to_numpy() for c in ("vec_id", "side", "cell", "n"))
             homes = np.stack(table["homes"].to_numpy())
             visits = np.stack(table["visits"].to_numpy())
             cuts = np.flatnonzero(np.diff(table["bucket"].to_numpy())) + 1
@@ -187,7 +201,8 @@ def _linker(cosine: float, tables: int, probes: int):
                 swap = ids[a + x] > ids[a + y]
                 x, y = np.where(swap, y, x), np.where(swap, x, y)
                 first = first_meeting(homes, visits, a + x, a + y) == cell[a]
-                count = np.bincount(np.concatenate((x[first], y[first])), minlength=b - a)
+                x, y = x[first], y[first]
+                count = np.bincount(np.append(x, y), copies[a + np.append(y, x)], b - a).astype(np.int64)
                 for part, value in zip(parts, (ids[a:b], ids[a:b][root], count)):
                     part.append(value)
             if parts[0]:

@@ -155,17 +155,19 @@ def _running(rows: DataFrame, value: str, name: str, run: Column, order: list[st
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                    **options) -> DataFrame:
-    """The rows of ``docs``, with all columns, as often as the mix takes them.
+                    weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, block_words: int = 1000) -> DataFrame:
+    """The rows of ``docs``, with all columns, as often as the mix takes them and in its order.
 
-    A document that the end of its source's share cuts is taken whole if at least half of
-    it is in the mix. See ``taken_words`` for the options.
+    The rows are sorted by the slot in which their first word stands, so every stretch of the
+    result is close to the target shares. A document that the end of its source's share cuts
+    is taken whole if at least half of it is in the mix. See ``mix_sources`` for the options.
     """
-    taken = taken_words(docs, id_col, text_col, source_col, **options)
-    times = taken.where("size > 0").select(
-        F.struct("doc_id", "source").alias("of"), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("times")
-    ).where("times > 0").select(F.struct("of", F.sequence(F.lit(1), "times").alias("uses")).alias("mix"))
+    placed, schedule = _plan(word_counts(docs, id_col, text_col, source_col), weights, max_epochs, block_words)
+    uses = schedule.groupBy(F.col("doc_id").alias("id"), F.col("source_no").alias("no"), "epoch").agg(
+        F.min("slot").alias("slot"), F.sum("n_words").alias("used"))
+    uses = (placed.join(uses, placed["doc_id"].eqNullSafe(uses["id"]) & (placed["source_no"] == uses["no"]))
+            .where(2 * F.col("used") >= F.col("size")).select(F.struct("doc_id", "source", "slot", "epoch").alias("use")))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[id_col].cast("long").alias("id"),
                        docs[source_col].cast("string").alias("name"))
-    return (rows.join(times, F.col("id").eqNullSafe(F.col("mix.of.doc_id")) & F.col("name").eqNullSafe(F.col("mix.of.source")))
-            .select("row", F.explode("mix.uses")).select("row.*"))
+    return (rows.join(uses, F.col("id").eqNullSafe(F.col("use.doc_id")) & F.col("name").eqNullSafe(F.col("use.source")))
+            .orderBy("use.slot", "use.epoch", F.xxhash64("id"), "id").select("row.*"))

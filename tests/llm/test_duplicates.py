@@ -132,6 +132,14 @@ def test_similar_vectors(spark):
     assert all(found[i].kept for i in (1001, 1003, 1005, 1007, 1011, 1013, 1015))
 
 
+def test_many_equal_vectors(spark):
+    near = [1.0, 0.1, 0.0]
+    rows = [(i, [2.0, 0.0, 0.0], 1) for i in range(3000)] + [(5000 + i, near, 1) for i in range(10)] + [(9000, [2.0, 0.0, 0.0], 2)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {i: (0, 9000) if i == 9000 else (3009, 0) for i, _, _ in rows}
+
+
 def test_no_vectors_and_no_documents(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -106,6 +106,14 @@ def test_same_id_twice_and_other_columns(spark):
         assert {tuple(r)[:3] for r in remove_repeated_substrings(docs).collect()} == {(1, len(text), 0)}
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    one, other, own = (" ".join(f"{c}{i}" for i in range(80)) for c in "abc")
+    docs = spark.createDataFrame([(2, one), (2, own), (None, other), (None, "x y"), (3, one), (3, other)], "doc_id long, text string")
+    for found, unit in ((remove_repeated_passages(docs), "n_words"), (remove_repeated_substrings(docs), "n_bytes")):
+        assert sorted((r.doc_id or 0, r[unit] > 10, r.n_removed == r[unit]) for r in found.collect()) == [
+            (0, False, False), (0, True, False), (2, True, False), (2, True, False), (3, True, True), (3, True, True)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == remove_repeated_substrings(docs).count() == 0

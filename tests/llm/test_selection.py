@@ -143,6 +143,14 @@ def test_every_stretch_of_the_mix_has_the_target_shares(spark):
         assert abs(share - 0.75) < 0.04
 
 
+def test_mixed_documents_come_in_the_order_of_the_mix(spark):
+    docs = spark.createDataFrame([(i, "w " * 50, "ab"[i >= 200]) for i in range(400)], "doc_id long, text string, source string")
+    mixed = [r.source for r in mixed_documents(docs, weights=(3, 1), block_words=50).collect()]
+    assert len(mixed) == 400
+    for start in range(0, 400, 40):
+        assert abs(mixed[start:start + 40].count("a") / 40 - 0.75) < 0.06
+
+
 def test_packing(spark):
     random.seed(4)
     rows = [(i, " ".join(random.choices("abcdef", k=random.choice([0, 3, 20, 99, 100, 250]))), random.choice("xyz")) for i in range(300)]
