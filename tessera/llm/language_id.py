@@ -70,8 +70,8 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       id_col: str = "doc_id", sample_rows: int = 20_000) -> LanguageModel:
-    """Count n-grams per language over about ``sample_rows`` rows, chosen by a hash of their id.
+                       id_col: str = "doc_id", sample_rows: int = 5000) -> LanguageModel:
+    """Count n-grams over about ``sample_rows`` rows of each language, chosen by a hash of their id.
 
     Rows without a language are left out. The driver receives one count per language and
     bucket, at most 65,536 a language.
@@ -79,9 +79,10 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     rows = labelled.where(labelled[lang_col].isNotNull()).select(
         labelled[lang_col].cast("string").alias("lang"), labelled[text_col].cast("string").alias("text"),
         labelled[id_col].alias("id"))
-    share = sample_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    totals = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if many := {lang: sample_rows / n for lang, n in totals.items() if n > sample_rows}:
+        share = F.create_map(*(F.lit(x) for pair in many.items() for x in pair))
+        rows = rows.where(F.xxhash64(F.lit("sample"), "id") / F.lit(2.0 ** 64) + 0.5 < F.coalesce(share[F.col("lang")], F.lit(2.0)))
     counts = (rows.select("lang", "text").mapInArrow(_counted, "lang string, bucket int, n long, docs long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).toArrow())
     lang, bucket = np.array(counts["lang"].to_pylist(), object), counts["bucket"].to_numpy()
@@ -91,7 +92,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     for i, name in enumerate(languages):
         own = (lang == name) & (bucket >= 0)
         table[i, bucket[own]] += counts["n"].to_numpy()[own]
-        docs[i] += counts["docs"].to_numpy()[lang == name].sum()
+        docs[i] += totals[name]
     return LanguageModel(languages, np.log(table / table.sum(axis=1, keepdims=True)), np.log(docs / docs.sum()))
 
 

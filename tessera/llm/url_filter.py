@@ -23,25 +23,29 @@ class HostList:
     The first filter holds the listed hosts, the second the corpus's other hosts that the
     first lets through by mistake, the third the listed ones that the second holds by
     mistake, and so on until no mistake is left. Each level is (one-row DataFrame of
-    64-bit words, number of bits).
+    64-bit words, number of bits). A list too long for filters is kept as the table ``hosts``.
     """
 
     levels: list[tuple[DataFrame, int]]
+    hosts: DataFrame | None = None
 
-    def contains(self, host: Column) -> Column:
-        """Whether the host is listed; exact for hosts of the corpus that it was built on."""
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add whether the row's ``host`` is ``listed``; exact for hosts of the corpus that the list was built on."""
+        if self.hosts is not None:
+            return rows.join(self.hosts.select("host", F.lit(True).alias("listed")), "host", "left").fillna(False, ["listed"])
         held = F.lit(len(self.levels) % 2 == 1)
         for i in reversed(range(len(self.levels))):
-            held = F.when(_may_hold(self.levels[i], i, host), held).otherwise(F.lit(i % 2 == 1))
-        return held
+            held = F.when(_may_hold(self.levels[i], i, F.col("host")), held).otherwise(F.lit(i % 2 == 1))
+        # no filter was built on the empty host
+        return rows.withColumn("listed", (F.col("host") != "") & held)
 
 
 def build_host_list(hosts: DataFrame, listed: DataFrame, most_bytes: int = 64 << 20) -> HostList:
     """Encode which of the corpus's ``hosts`` are ``listed``; both have a column ``host``.
 
     A listed host lists its subdomains too. The filters take about 1.5 bytes for each
-    listed host of the corpus and are sent to every task, so the build stops with an error
-    where one would take more than ``most_bytes``.
+    listed host of the corpus and are sent to every task. Where one would take more than
+    ``most_bytes``, the listed hosts are joined instead.
     """
     checkpoint_root(hosts.sparkSession)
     entry = listed.select(_lower(listed["host"]).alias("parent")).where("parent != ''").distinct()
@@ -56,7 +60,7 @@ def build_host_list(hosts: DataFrame, listed: DataFrame, most_bytes: int = 64 <<
         # few mistakes at the first level; later ones are small and may let half through
         bits = 64 * (n * (12 if not levels else 6) // 64 + 1)
         if bits > 8 * most_bytes:
-            raise ValueError(f"a filter for {n} hosts takes {bits // 8} bytes, more than most_bytes")
+            return HostList([], marked.where("listed"))
         level = _filter(own, len(levels), bits), bits
         own, others = others.where(_may_hold(level, len(levels), F.col("host"))).checkpoint(), own
         levels.append(level)
@@ -64,7 +68,7 @@ def build_host_list(hosts: DataFrame, listed: DataFrame, most_bytes: int = 64 <<
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+               rules: Sequence[tuple[str, str]] = RULES, most_bytes: int = 64 << 20) -> DataFrame:
     """Allow or block every page by its url.
 
     The longest fitting rule decides; where none fits, a page is blocked if its host or a
@@ -79,9 +83,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     split = pages.select(pages[id_col].alias("page_id"), _lower(F.regexp_extract(url, parts, 1)).alias("host"),
                          F.regexp_extract(url, parts, 2).alias("path"))
-    known = build_host_list(split.select("host"), listed)
+    split = build_host_list(split.select("host"), listed, most_bytes).marked(split)
     rule = F.lit(None).cast("string")
-    verdict = F.when(known.contains(F.col("host")), "block").otherwise("allow")
+    verdict = F.when(F.col("listed"), "block").otherwise("allow")
     for decision, text in sorted(rules, key=lambda r: len(r[1])):
         host, slash, path = text.partition("/")
         fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(slash + path)

@@ -10,7 +10,7 @@ from tessera.llm.language_id import fit_language_model, identify_languages
 from tessera.llm.packing import pack_documents
 from tessera.llm.source_mixing import mix_sources, mixed_documents, taken_words
 from tessera.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
-from tessera.llm.url_filter import judge_urls
+from tessera.llm.url_filter import HostList, judge_urls
 
 VOICES = {"aa": "ka lo mi ta ru".split(), "bb": "sch ein ung der ich".split()}
 
@@ -100,14 +100,31 @@ def test_url_verdicts(spark, url, host, path, rule, verdict):
     assert tuple(found)[1:] == (host, path, rule, verdict)
 
 
-def test_host_list_is_exact_for_the_whole_corpus(spark):
+@pytest.mark.parametrize("most_bytes", [64 << 20, 100])
+def test_host_list_is_exact_for_the_whole_corpus(spark, most_bytes):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h"), "id", F.lit(".net/")).alias("url"))
     listed = spark.range(0, 3000, 3).select(F.concat(F.lit("h"), "id", F.lit(".net")).alias("host"))
-    wrong = judge_urls(pages, listed).where((F.col("verdict") == "block") != (F.col("page_id") % 3 == 0))
+    wrong = judge_urls(pages, listed, most_bytes=most_bytes).where((F.col("verdict") == "block") != (F.col("page_id") % 3 == 0))
     assert wrong.count() == 0
     assert judge_urls(pages, listed.where("false")).where("verdict = 'block'").count() == 0
 
 
+def test_urls_without_a_host_are_allowed(spark):
+    # a filter with every bit set takes any host for a listed one
+    full = HostList([(spark.createDataFrame([([-1],)], "words array<long>"), 64)])
+    hosts = spark.createDataFrame([("",), ("a.net",)], "host string")
+    assert {r.host: r.listed for r in full.marked(hosts).collect()} == {"": False, "a.net": True}
+
+
+def test_a_rare_language_is_learned(spark):
+    random.seed(8)
+    rows = [(i, sentence("aa" if i % 50 else "bb"), "aa" if i % 50 else "bb") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(docs, sample_rows=10)
+    found = identify_languages(docs, model).collect()
+    assert all(r.lang_pred == lang for r, (_, _, lang) in zip(sorted(found, key=lambda r: r.doc_id), rows))
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 17), None if i % 4 == 3 else "abc"[i % 4 % 3]) for i in range(400)] + [(900, None, "d"), (901, "one", "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
