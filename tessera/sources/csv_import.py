@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 EMPTY_FIELD = "\u0001empty\u0001"
 #: Types in the order in which they are tried, with the form that all values must have.
 FORMS = {
-    "bigint": r"^[+-]?\d+$",
-    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
-    "timestamp": r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$",
+    "bigint": r"^[+-]?\d+\z",
+    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z",
+    "timestamp": r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z",
 }
 REPORT_SCHEMA = "table_name string, column_name string, position int, column_type string, n_rows bigint, n_values bigint"
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
 from tessera.sources.readers import TIMESTAMP_FORMAT
 
 
@@ -34,12 +35,15 @@ def write_single_file(df: DataFrame, order: Sequence[Column | str], path: str,
                       mode: str = "overwrite") -> None:
     """The rows sorted by ``order`` in exactly one part file.
 
-    One task gathers, sorts (spilling to disk if it must) and writes them. Meant
-    for results that fit one file, such as a filtered report.
+    The rows are sorted by range in parallel and numbered; one task then only puts the
+    finished lines in the order of their numbers and writes them. Meant for results
+    that fit one file, such as a filtered report.
     """
     cols = list(cols) if cols is not None else df.columns
-    (df.repartition(1).sortWithinPartitions(*order).select(render(cols, sep).alias("value"))
-     .write.mode(mode).text(path))
+    checkpoint_root(df.sparkSession)
+    lines = (df.orderBy(*order).select(render(cols, sep).alias("value"), F.monotonically_increasing_id().alias("place"))
+             .checkpoint())
+    lines.repartition(1).sortWithinPartitions("place").select("value").write.mode(mode).text(path)
 
 
 def write_partitioned(df: DataFrame, key: str, path: str, cols: Sequence[Column | str],
@@ -74,7 +78,6 @@ def show_report(df: DataFrame, n: int, order: Sequence[Column | str] = ()) -> Da
     """
     if not n:
         return df
-    from tessera.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     saved = df.checkpoint(eager=True)
     (saved.orderBy(*order) if order else saved).show(n, truncate=False)
