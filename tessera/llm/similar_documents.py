@@ -8,8 +8,9 @@ groups of likely near copies are then compared on their full sets.
 
 Two documents that share four fifths of their shingles stay together in one tree of three
 levels with probability 0.8 ** 3, so 24 trees miss them less than once in ten million.
-Where nodes are crowded and branch further, every fourth node branches twice. This makes up
-for the pairs that each level parts; about three such pairs in a thousand are missed.
+Where a node is crowded, the documents that are nearly equal to its first one are joined to
+it and leave, and the others branch further. Every fourth node branches twice then, which
+makes up for the pairs that each level parts; a few such pairs in a thousand are missed.
 """
 
 from __future__ import annotations
@@ -32,12 +33,16 @@ LOWER[65:91] += 32
 #: with four fifths of its shingles in common shares 51 on average, and fewer than 35 once in a million times.
 TOKENS = 64
 LIKELY = 35
+#: Common tokens of two documents so alike that what is a near copy of one is likely one of the other.
+COPIES = 58
 #: Documents of a node that are compared exhaustively, and levels that a crowded node branches further.
 SMALL_NODE = 200
-MORE_LEVELS = 6
+MORE_LEVELS = 4
 #: Rows of a group that are compared at once, and bytes of sets that a task holds.
 BLOCK_ROWS = 1000
 COMPARE_BYTES = 16 << 20
+#: Rows that are sent to every task rather than shuffling all texts to them, of some 50 bytes each.
+FEW_ROWS = 1 << 18
 #: Parts that the documents with one and the same set are split into.
 SALTS = 32
 
@@ -145,6 +150,9 @@ def _likely_pairs(distinct: DataFrame, trees: int, depth: int, small_node: int)
     for _ in range(depth):
         at = at.withColumn("node", branch)
     at, small = at.select("node", "row"), None
+    firsts = distinct.select(F.col("row").alias("first"), F.col("tokens").alias("first_tokens"))
+    common = F.size(F.filter(F.zip_with("tokens", "first_tokens", lambda a, b: a == b), lambda same: same))
+    pairs = distinct.sparkSession.createDataFrame([], "a long, b long")
     for level in range(MORE_LEVELS + 1):
         sizes = at.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).where("n > 1")
         met = at.join(sizes, "node").checkpoint()
@@ -155,14 +163,17 @@ def _likely_pairs(distinct: DataFrame, trees: int, depth: int, small_node: int)
         crowded = met.where(F.col("n") > small_node)
         if level == MORE_LEVELS or crowded.isEmpty():
             break
+        held = (crowded.join(distinct, "row").join(firsts, "first").select("node", "row", "first", "tokens", common.alias("common"))
+                .checkpoint())
+        pairs = pairs.union(held.where(F.col("common") >= LIKELY).select("row", "first"))
         twice = F.when(F.pmod(F.xxhash64(F.lit("twice"), "node"), F.lit(4)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-        at = (crowded.select("row", "node", F.explode(twice).alias("child")).withColumn("node", F.xxhash64("node", "child"))
-              .join(distinct, "row").withColumn("node", branch).select("node", "row"))
+        at = (held.where(F.col("common") < COPIES).select("row", "tokens", "node", F.explode(twice).alias("child"))
+              .withColumn("node", F.xxhash64("node", "child")).withColumn("node", branch).select("node", "row"))
     nodes = small.distinct().select(F.xxhash64("rows").alias("node"), F.explode("rows").alias("row"))
     compared = (nodes.join(distinct, "row").select("node", "row", "tokens").repartition("node").sortWithinPartitions("node")
                 .mapInArrow(_likely, "a long, b long"))
     # what stays together over so many levels is alike: all are compared in full
-    return compared.union(crowded.select(F.col("row").alias("a"), F.col("first").alias("b")))
+    return compared.union(pairs.distinct()).union(crowded.select(F.col("row").alias("a"), F.col("first").alias("b")))
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +201,11 @@ def _linked(members: DataFrame, texts: DataFrame, shingle: int, percent: int, bl
     that are each compared with the group's first row. Rows connected with it need no
     comparison with each other any more, so only the others then meet all blocks.
     """
+    few = members.count() <= FEW_ROWS
+
     def compared(rows: DataFrame) -> DataFrame:
-        held = rows.join(texts, rows["doc_id"].eqNullSafe(texts["doc_id"]) & (rows["content"] == texts["content"])).select(
+        rows = F.broadcast(rows) if few else rows
+        held = texts.join(rows, rows["doc_id"].eqNullSafe(texts["doc_id"]) & (rows["content"] == texts["content"])).select(
             "buckets", "row", "text")
         return (held.mapInArrow(_setter(shingle), "buckets array<long>, row long, shingles binary")
                 .select(F.explode("buckets").alias("bucket"), "row", "shingles")
