@@ -16,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from tessera.jobs import enrolment, friends, movies, recommend, sentiment, sorting, text, travel
+from tessera.jobs import enrolment, friends, movies, recommend, sentiment, sorting, text, timelines, travel
 from tessera.session import build_session
 
-_MODULES = [text, sentiment, sorting, enrolment, travel, movies, recommend, friends]
+_MODULES = [text, sentiment, sorting, enrolment, travel, movies, recommend, friends, timelines]
 
 
 def report_jobs() -> dict:
