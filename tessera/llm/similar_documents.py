@@ -144,14 +144,20 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
 
 def _likely_pairs(distinct: DataFrame, trees: int, depth: int, small_node: int) -> DataFrame:
     """Pairs (a, b) that connect all documents with about as many common tokens as near copies have."""
-    order = F.pmod(F.xxhash64(F.lit("order"), "node"), F.lit(TOKENS)).cast("int")
-    branch = F.xxhash64("node", F.get("tokens", order))
+    def branch(node):
+        order = F.pmod(F.xxhash64(F.lit("order"), node), F.lit(TOKENS)).cast("int")
+        return F.xxhash64(node, F.get("tokens", order))
+
     at = distinct.withColumn("node", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))))
     for _ in range(depth):
-        at = at.withColumn("node", branch)
+        at = at.withColumn("node", branch(F.col("node")))
     at, small = at.select("node", "row"), None
-    firsts = distinct.select(F.col("row").alias("first"), F.col("tokens").alias("first_tokens"))
-    common = F.size(F.filter(F.zip_with("tokens", "first_tokens", lambda a, b: a == b), lambda same: same))
+    # one byte of each token travels with the rows of crowded nodes; different tokens share it once in 256 times
+    marks = F.transform("tokens", lambda token: (token.bitwiseAND(F.lit(255)) - 128).cast("byte"))
+    firsts = distinct.select(F.col("row").alias("first"), marks.alias("first_marks"))
+    common = F.size(F.filter(F.zip_with("marks", "first_marks", lambda a, b: a == b), lambda same: same))
+    twice = F.when(F.pmod(F.xxhash64(F.lit("twice"), "node"), F.lit(4)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    onward = F.transform(twice, lambda child: branch(F.xxhash64("node", child)))
     pairs = distinct.sparkSession.createDataFrame([], "a long, b long")
     for level in range(MORE_LEVELS + 1):
         sizes = at.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).where("n > 1")
@@ -163,12 +169,10 @@ def _likely_pairs(distinct: DataFrame, trees: int, depth: int, small_node: int)
         crowded = met.where(F.col("n") > small_node)
         if level == MORE_LEVELS or crowded.isEmpty():
             break
-        held = (crowded.join(distinct, "row").join(firsts, "first").select("node", "row", "first", "tokens", common.alias("common"))
-                .checkpoint())
+        held = (crowded.join(distinct, "row").select("row", "first", marks.alias("marks"), onward.alias("onward"))
+                .join(firsts, "first").select("row", "first", "onward", common.alias("common")).checkpoint())
         pairs = pairs.union(held.where(F.col("common") >= LIKELY).select("row", "first"))
-        twice = F.when(F.pmod(F.xxhash64(F.lit("twice"), "node"), F.lit(4)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-        at = (held.where(F.col("common") < COPIES).select("row", "tokens", "node", F.explode(twice).alias("child"))
-              .withColumn("node", F.xxhash64("node", "child")).withColumn("node", branch).select("node", "row"))
+        at = held.where(F.col("common") < COPIES).select(F.explode("onward").alias("node"), "row")
     nodes = small.distinct().select(F.xxhash64("rows").alias("node"), F.explode("rows").alias("row"))
     compared = (nodes.join(distinct, "row").select("node", "row", "tokens").repartition("node").sortWithinPartitions("node")
                 .mapInArrow(_likely, "a long, b long"))
