@@ -41,7 +41,7 @@ MORE_LEVELS = 4
 #: Rows of a group that are compared at once, and bytes of sets that a task holds.
 BLOCK_ROWS = 1000
 COMPARE_BYTES = 16 << 20
-#: Rows that are sent to every task rather than shuffling all texts to them, of some 50 bytes each.
+#: Rows that are sent to every task rather than shuffling all texts or tokens to them, of some 50 bytes each.
 FEW_ROWS = 1 << 18
 #: Parts that the documents with one and the same set are split into.
 SALTS = 32
@@ -154,7 +154,6 @@ def _likely_pairs(distinct: DataFrame, trees: int, depth: int, small_node: int)
     at, small = at.select("node", "row"), None
     # one byte of each token travels with the rows of crowded nodes; different tokens share it once in 256 times
     marks = F.transform("tokens", lambda token: (token.bitwiseAND(F.lit(255)) - 128).cast("byte"))
-    firsts = distinct.select(F.col("row").alias("first"), marks.alias("first_marks"))
     common = F.size(F.filter(F.zip_with("marks", "first_marks", lambda a, b: a == b), lambda same: same))
     twice = F.when(F.pmod(F.xxhash64(F.lit("twice"), "node"), F.lit(4)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     onward = F.transform(twice, lambda child: branch(F.xxhash64("node", child)))
@@ -167,10 +166,17 @@ def _likely_pairs(distinct: DataFrame, trees: int, depth: int, small_node: int)
                .select("rows"))
         small = own if small is None else small.union(own)
         crowded = met.where(F.col("n") > small_node)
-        if level == MORE_LEVELS or crowded.isEmpty():
+        n_crowded = 0 if level == MORE_LEVELS else crowded.count()
+        if not n_crowded:
             break
-        held = (crowded.join(distinct, "row").select("row", "first", marks.alias("marks"), onward.alias("onward"))
-                .join(firsts, "first").select("row", "first", "onward", common.alias("common")).checkpoint())
+        # there are far fewer first rows than rows, as each stands for a crowded node
+        heads = crowded.select(F.col("first").alias("row")).distinct()
+        n_heads = n_crowded // max(1, small_node)
+        heads = (distinct.join(_sent(heads, n_heads), "row")
+                 .select(F.col("row").alias("first"), marks.alias("first_marks")))
+        held = (distinct.join(_sent(crowded.select("row", "node", "first"), n_crowded), "row")
+                .select("row", "first", marks.alias("marks"), onward.alias("onward")).join(_sent(heads, n_heads), "first")
+                .select("row", "first", "onward", common.alias("common")).checkpoint())
         pairs = pairs.union(held.where(F.col("common") >= LIKELY).select("row", "first"))
         at = held.where(F.col("common") < COPIES).select(F.explode("onward").alias("node"), "row")
     nodes = small.distinct().select(F.xxhash64("rows").alias("node"), F.explode("rows").alias("row"))
@@ -180,6 +186,11 @@ def _likely_pairs(distinct: DataFrame, trees: int, depth: int, small_node: int)
     return compared.union(pairs.distinct()).union(crowded.select(F.col("row").alias("a"), F.col("first").alias("b")))
 
 
+def _sent(rows: DataFrame, count: int) -> DataFrame:
+    """Rows to join with a large table: few are sent to its tasks, many are shuffled along with it."""
+    return F.broadcast(rows) if count <= FEW_ROWS else rows
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each node's documents by their tokens; the pairs returned connect those that are alike."""
     for table in whole_groups(batches, "node", COMPARE_BYTES):
@@ -205,10 +216,10 @@ def _linked(members: DataFrame, texts: DataFrame, shingle: int, percent: int, bl
     that are each compared with the group's first row. Rows connected with it need no
     comparison with each other any more, so only the others then meet all blocks.
     """
-    few = members.count() <= FEW_ROWS
+    n_members = members.count()
 
     def compared(rows: DataFrame) -> DataFrame:
-        rows = F.broadcast(rows) if few else rows
+        rows = _sent(rows, n_members)
         held = texts.join(rows, rows["doc_id"].eqNullSafe(texts["doc_id"]) & (rows["content"] == texts["content"])).select(
             "buckets", "row", "text")
         return (held.mapInArrow(_setter(shingle), "buckets array<long>, row long, shingles binary")

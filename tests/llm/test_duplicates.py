@@ -6,7 +6,9 @@ import re
 import string
 
 import numpy as np
+import pytest
 
+from tessera.llm import similar_documents
 from tessera.llm.exact_dedup import drop_exact_copies, exact_copies
 from tessera.llm.similar_documents import drop_near_duplicates, near_duplicates
 from tessera.llm.similar_vectors import nearest_points, shortest_vectors, similar_vectors
@@ -75,7 +77,9 @@ def test_similar_documents(spark):
     assert {r.doc_id for r in kept.collect()} == set(root.values()) and kept.columns == docs.columns
 
 
-def test_groups_larger_than_a_block_and_crowded_nodes(spark):
+@pytest.mark.parametrize("few_rows", [0, similar_documents.FEW_ROWS])
+def test_groups_larger_than_a_block_and_crowded_nodes(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(similar_documents, "FEW_ROWS", few_rows)
     random.seed(5)
     base = [[f"w{random.randrange(10 ** 6)}" for _ in range(200)] for _ in range(3)]
     rows = []
