@@ -134,7 +134,7 @@ def member_influence(edges: DataFrame, follow: float = 0.85, tolerance: float =
     idle = members.filter("n_lists = 0").count() / max(n, 1)
     change, step = float(n > 0), 0
     while change > tolerance:
-        handed = (lists.join(now.select(F.col("member").alias("src"), (F.col("influence") / F.col("n_lists")).alias("part")),
+        handed = (lists.join(now.filter("n_lists > 0").select(F.col("member").alias("src"), (F.col("influence") / F.col("n_lists")).alias("part")),
                              "src")
                   .groupBy(F.col("dst").alias("member")).agg(F.sum("part").alias("received")))
         after = ((1 - follow + follow * idle) / n) + follow * F.coalesce("received", F.lit(0.0))

@@ -53,5 +53,16 @@ def test_influence_of_a_small_graph(spark):
         assert abs(values[member] / (0.15 / 4 + 0.85 * (received + idle / 4)) - 1) < 1e-4
 
 
+def test_influence_with_members_that_list_nobody_in_a_shuffled_join(spark):
+    edges = _edges(spark, [(1, 2), (2, 1), (1, 3)], both=False)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    expected = rows(plan.member_influence(edges))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large graphs
+    try:
+        assert [r[:2] for r in rows(plan.member_influence(edges))] == [r[:2] for r in expected] == [(1, 1), (2, 1), (3, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_influence_without_members(spark):
     assert plan.member_influence(_edges(spark, [], both=False)).count() == 0
