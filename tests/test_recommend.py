@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import pair_totals
 from tessera.operators.pairs import pairs_within
 from tessera.plans import rating_model
 from tessera.plans import recommend as plan
@@ -127,3 +128,23 @@ def test_similar_titles_by_string_ids(spark):
     assert [(r.item1, r.item2, r.title2, r.corr) for r in got] == [("aX", "b", "House", pytest.approx(-1.0))]
     assert got[0].score == pytest.approx(-3 / 53)
     assert plan.similar_items(ratings, titles, "House", item="isbn", rating="book_rating").count() == 0
+
+
+def test_co_ratings_spread_over_many_cells_match_a_join(spark, monkeypatch):
+    monkeypatch.setattr(pair_totals, "CELL_PAIRS", 100)
+    rnd = random.Random(3)
+    ratings = spark.createDataFrame([(rnd.randint(1, 40), f"m{rnd.randint(1, 60)}", rnd.randint(0, 4000) / 8) for _ in range(900)],
+                                    "user_id long, movie_id string, rating double")
+    joined = (ratings.alias("a").join(ratings.alias("b"), "user_id").where("a.movie_id < b.movie_id")
+              .selectExpr("a.movie_id item1", "b.movie_id item2", "a.rating x", "b.rating y").groupBy("item1", "item2")
+              .agg(*[F.expr(e) for e in ("count(y) n", "sum(x) sx", "sum(y) sy", "sum(x*x) sxx", "sum(y*y) syy", "sum(x*y) sxy")]))
+    assert rows(plan.co_rating_stats(ratings)) == rows(joined)
+
+
+def test_neighbours_and_suggestions_form_their_rows_once(spark):
+    sim = spark.createDataFrame([(1, 2, 3, 0.5, 0.3)], "item1 long, item2 long, n long, corr double, score double")
+    top = plan.top_similar(sim)
+    assert "Union" not in top._jdf.queryExecution().optimizedPlan().toString()
+    suggested = plan.suggestions_for_users(_ratings(spark, [(1, 1, 4.0), (2, 2, 3.0)]), top)
+    assert "LeftAnti" not in suggested._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.user_id, r.movie_id, r.rank) for r in suggested.orderBy("user_id").collect()] == [(1, 2, 1), (2, 1, 1)]
