@@ -7,8 +7,8 @@ friend (1). Pair output orders the two ids as decimal strings, larger first.
 
 Edges are collapsed to one row per (src, dst) with a multiplicity before pairs
 are formed; two neighbours with multiplicities a and b stand for a*b link
-rows. Pairs are generated with the block-splitting self-join, so a hub member
-listing a large part of the graph is spread over many tasks.
+rows. Long lists are split into blocks, so a hub member listing a large part of
+the graph is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.pair_totals import pair_totals
 from tessera.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within
 from tessera.operators.ranking import top_n_per_group
 from tessera.session import scratch_path
@@ -30,14 +31,22 @@ def _edge_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
 
 
-def common_friend_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``a, b, links`` with ``a < b``: link-1 rows contributed by each common friend.
+def linked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``a, b, mutual, direct`` with ``a < b``: link rows through common friends and edges between the two.
 
-    One row per (common friend, a, b); ``links`` is the product of the two
-    multiplicities in that friend's list.
+    Each member stands in its own list too, marked as its owner, so the edges to those it
+    lists are summed along with the links between them.
     """
-    return _friend_pairs(edges, block_size).select(
-        "a", "b", (F.col("c_a") * F.col("c_b")).alias("links"))
+    listed = edges.select("src", "dst", F.lit(1).alias("c"), F.lit(0).alias("own"))
+    owners = edges.select("src", F.col("src").alias("dst"), F.lit(0).alias("c"), F.lit(1).alias("own")).distinct()
+    lists = listed.unionByName(owners).groupBy("src", "dst").agg(F.sum("c").alias("c"), F.max("own").alias("own"))
+    return pair_totals(lists, "src", "dst", ["c", "own"], _links, "mutual double, direct double", block_size).select(
+        F.col("member_1").alias("a"), F.col("member_2").alias("b"),
+        F.col("mutual").cast("bigint").alias("mutual"), F.col("direct").cast("bigint").alias("direct"))
+
+
+def _links(x, y):
+    return {"mutual": (x["c"] * y["c"], None), "direct": (x["own"] * y["c"] + x["c"] * y["own"], None)}
 
 
 def _friend_pairs(edges: DataFrame, block_size: int) -> DataFrame:
@@ -71,24 +80,15 @@ def friend_recommendations(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZ
                            exclude_existing: bool = False) -> DataFrame:
     """``f1, f2, mutual, n, score`` with ``score = mutual / n`` over the link rows.
 
-    Counts are summed without expanding the link rows: direct links and
-    per-friend link products are unioned and aggregated once. With
-    ``exclude_existing`` only pairs without a direct link are kept.
+    Counts are summed without expanding the link rows. With ``exclude_existing``
+    only pairs without a direct link are kept.
     """
-    # Aggregate on the numeric pair (smaller shuffle keys); a pair is the same
-    # pair in either order, so the string order is applied afterwards.
-    direct = edges.filter(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"),
-        F.lit(0).cast("bigint").alias("m"), F.lit(1).cast("bigint").alias("d"))
-    mutual = common_friend_pairs(edges, block_size).select(
-        "a", "b", F.col("links").cast("bigint").alias("m"), F.lit(0).cast("bigint").alias("d"))
-    sums = (direct.unionByName(mutual).groupBy("a", "b")
-            .agg(F.sum("m").alias("mutual"), F.sum(F.col("m") + F.col("d")).alias("n"))
-            .select(*_as_text_pair(F.col("a"), F.col("b")), "mutual", "n"))
+    sums = linked_pairs(edges, block_size)
     if exclude_existing:
-        sums = sums.filter(F.col("mutual") == F.col("n"))
-    return sums.select("f1", "f2", "mutual", "n",
-                       (F.col("mutual").cast("double") / F.col("n").cast("double")).alias("score"))
+        sums = sums.filter(F.col("direct") == 0)
+    # A pair is the same pair in either order, so the string order is applied afterwards.
+    return (sums.select(*_as_text_pair(F.col("a"), F.col("b")), "mutual", (F.col("mutual") + F.col("direct")).alias("n"))
+            .withColumn("score", F.col("mutual").cast("double") / F.col("n").cast("double")))
 
 
 def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -98,12 +98,10 @@ def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_
     either direction are excluded. Ranking is by mutual descending, then
     candidate id; the per-member limit is applied before the shuffle too.
     """
-    mutual = (common_friend_pairs(edges, block_size).groupBy("a", "b")
-              .agg(F.sum("links").alias("mutual")))
-    linked = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-    fresh = mutual.join(linked, ["a", "b"], "left_anti").filter(F.col("mutual") > 0)
-    both = fresh.select(F.col("a").alias("member"), F.col("b").alias("candidate"), "mutual").unionByName(
-        fresh.select(F.col("b").alias("member"), F.col("a").alias("candidate"), "mutual"))
+    fresh = linked_pairs(edges, block_size).filter("direct = 0 AND mutual > 0")
+    sides = F.array(F.struct(F.col("a").alias("member"), F.col("b").alias("candidate")),
+                    F.struct(F.col("b").alias("member"), F.col("a").alias("candidate")))
+    both = fresh.select(F.inline(sides), "mutual")
     return top_n_per_group(both, ["member"],
                            [F.col("mutual").desc(), F.col("candidate").asc()], k)
 

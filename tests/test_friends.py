@@ -1,6 +1,7 @@
 from collections import Counter
 
 from tessera.plans import friends as plan
+from tessera.sources.writers import show_report
 from tests.conftest import rows
 
 
@@ -66,3 +67,19 @@ def test_influence_with_members_that_list_nobody_in_a_shuffled_join(spark):
 
 def test_influence_without_members(spark):
     assert plan.member_influence(_edges(spark, [], both=False)).count() == 0
+
+
+def test_links_of_pairs_match_the_link_rows(spark):
+    edges = _edges(spark, [(1, 2), (1, 2), (1, 1), (1, 3), (2, 3), (3, 1), (4, 1), (4, 5), (4, 6)], both=False)
+    expected = Counter()
+    for f1, f2, link in plan.friend_candidates(edges).collect():
+        expected[int(f2), int(f1), link] += 1
+    got = {(r.a, r.b, link): n for r in plan.linked_pairs(edges, block_size=2).collect()
+           for link, n in ((1, r.mutual), (0, r.direct)) if n}
+    assert got == expected
+
+
+def test_report_in_an_order_is_stored_as_parquet(spark):
+    report = show_report(spark.createDataFrame([(1, "a"), (2, None)], "n long, t string"), 1, ["n"])
+    assert rows(report) == [(1, "a"), (2, None)]
+    assert all(name.endswith(".parquet") for name in report.inputFiles()) and report.inputFiles()
