@@ -26,11 +26,17 @@ def _publish(table: str):
 def start_word_count_stream(spark: SparkSession, input_dir: str, table: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True, rocksdb: bool = False,
-                            state_partitions: int | None = None) -> StreamingQuery:
-    """Start counting tokens of every line of the files arriving in ``input_dir``."""
+                            state_partitions: int | None = None,
+                            max_bytes_per_trigger: int | None = None) -> StreamingQuery:
+    """Start counting tokens of every line of the files arriving in ``input_dir``.
+
+    Every batch publishes all counts, so for many small files limit a batch by its bytes, not by its files.
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     lines = reader.load(input_dir)
     counts = (lines.select(F.explode(space_tokens(F.col("value"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))

@@ -199,3 +199,14 @@ def test_trending_hashtags_count_late_and_repeated_posts_once(spark, scratch):
                           (4, "2018-01-02T00:00:00", ["c"]), (5, "2018-01-03T00:00:00", [])])
     assert second == [("2018-01-01", "music", 2, 1), ("2018-01-01", "news", 1, 2), ("2018-01-02", "a", 1, 2),
                       ("2018-01-02", "c", 2, 1)]
+
+
+def test_word_count_batches_follow_bytes_not_files(spark, scratch):
+    inbox, table = f"{scratch}/many", f"{scratch}/many-counts"
+    os.makedirs(inbox)
+    for i in range(150):
+        with open(f"{inbox}/{i}.txt", "w") as out:
+            out.write("a b\n")
+    word_count.start_word_count_stream(spark, inbox, table, f"{scratch}/many-ckpt", max_bytes_per_trigger=1 << 20).awaitTermination()
+    assert dict(word_count.read_word_counts(spark, table).collect()) == {"a": 150, "b": 150}
+    assert [name for name in os.listdir(table) if name.startswith("batch_id=")] == ["batch_id=0"]
