@@ -19,10 +19,12 @@ def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     if texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL").isEmpty():
-        return texts, None
+        # no row is lost; outer joins then read the same shuffled texts as inner ones, which leave out nulls
+        return texts.where(F.col("doc_id").isNotNull()), None
     texts = texts.select(F.struct("doc_id", F.xxhash64("text").alias("content")).alias("of"), "text")
     numbers = global_row_number(texts.select("of").distinct(), [F.asc("of")], "doc_id", "long")
-    return texts.join(numbers, "of").select("doc_id", "text"), numbers.select("doc_id", F.col("of.doc_id").alias("original"))
+    texts = texts.join(numbers, "of").select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    return texts, numbers.select("doc_id", F.col("of.doc_id").alias("original"))
 
 
 def original_ids(rows: DataFrame, numbers: DataFrame | None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -125,8 +126,8 @@ def _next_border(flags: bytearray, border: np.ndarray, rows: np.ndarray) -> np.n
 
 def _cutter(length: int):
     def cut(texts: PackedTexts) -> tuple[Fragments, np.ndarray]:
-        return anchored_fragments(BYTE_VALUES[texts.data], byte_gram_hashes(texts.data), texts.bounds,
-                                  length), texts.bounds
+        found = anchored_fragments(BYTE_VALUES[texts.data], byte_gram_hashes(texts.data), texts.bounds, length)
+        return replace(found, anchor=found.first), texts.bounds  # fragments are compared whole, wherever the anchor is
     return cut
 
 

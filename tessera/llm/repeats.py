@@ -55,8 +55,13 @@ def repeated_runs(docs: DataFrame, cut: Cutter, slices: Slicer, compare: Compare
     among different fragments with the same anchor. Earlier means in a text of smaller
     id or, ``within_text``, also further ahead in the same text.
     """
-    fragments = docs.where(F.col("text").isNotNull()).mapInArrow(_cutting(cut, within_text), FRAGMENT_SCHEMA)
-    place = F.struct("doc_id", "first") if within_text else F.col("doc_id")
+    # Fragments are most of what is shuffled: both ends travel in one number, and what is often zero comes last.
+    fragments = (docs.where(F.col("text").isNotNull()).mapInArrow(_cutting(cut, within_text), FRAGMENT_SCHEMA)
+                 .select("key", "content", (F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")).alias("ends"),
+                         "doc_id", (F.col("anchor") - F.col("first")).alias("offset"), "settled")
+                 .repartition("key"))
+    place = F.struct("doc_id", "ends") if within_text else F.col("doc_id")
+    first, last = F.shiftright("ends", 32).cast("int"), F.col("ends").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
     same_content = Window.partitionBy("key", "content")
     same_anchor = Window.partitionBy("key")
     open_ = (fragments
@@ -67,7 +72,8 @@ def repeated_runs(docs: DataFrame, cut: Cutter, slices: Slicer, compare: Compare
              .withColumn("settled", F.col("settled") | (place > F.col("earliest")))
              .where(F.col("settled") | (F.col("least") != F.col("most"))))
     wanted = open_.groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first", "last", "anchor", "settled", "crowded")).alias("fragments"))
+        F.collect_list(F.struct("key", first.alias("first"), last.alias("last"), (first + F.col("offset")).alias("anchor"),
+                                "settled", "crowded")).alias("fragments"))
     pieces = (docs.join(wanted, "doc_id")
               .mapInArrow(_fetching(slices, within_text), PIECE_SCHEMA))
     return (pieces.repartition("key").sortWithinPartitions("key")

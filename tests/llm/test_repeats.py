@@ -117,3 +117,15 @@ def test_texts_that_share_an_id_or_have_none(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == remove_repeated_substrings(docs).count() == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i, f"{i} " + "one two three " * 50) for i in range(20)], "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        for found in (remove_repeated_passages(docs), remove_repeated_substrings(docs)):
+            found.collect()
+            assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
