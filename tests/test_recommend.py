@@ -148,3 +148,9 @@ def test_neighbours_and_suggestions_form_their_rows_once(spark):
     suggested = plan.suggestions_for_users(_ratings(spark, [(1, 1, 4.0), (2, 2, 3.0)]), top)
     assert "LeftAnti" not in suggested._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.user_id, r.movie_id, r.rank) for r in suggested.orderBy("user_id").collect()] == [(1, 2, 1), (2, 1, 1)]
+
+
+def test_tasks_that_collapse_ratings_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(plan, "ROWS_PER_TASK", 10, raising=False)
+    ratings = _ratings(spark, [(u, i, 3.0) for u in range(50) for i in range(4)])
+    assert plan.user_item_summary(ratings, "user_id", "movie_id", "rating").rdd.getNumPartitions() == 20
