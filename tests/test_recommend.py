@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,15 @@ def test_neighbours_and_suggestions_form_their_rows_once(spark):
     assert [(r.user_id, r.movie_id, r.rank) for r in suggested.orderBy("user_id").collect()] == [(1, 2, 1), (2, 1, 1)]
 
 
+def test_packed_pairs_stay_small_in_a_large_grid():
+    rnd = random.Random(3)
+    lists = [[{"member": m, "leads": True, "s": float(rnd.randint(1, 5))} for m in sorted(rnd.sample(range(10**6), 100))]
+             for _ in range(100)]
+    table = pa.table({"members": lists, "n_left": pa.array([0] * 100, pa.int32())})
+    packed = pa.Table.from_batches(pair_totals._packed(table, ["s"], 70))
+    assert packed.nbytes < 12 * 100 * (100 * 99 // 2)
+
+
 def test_tasks_that_collapse_ratings_follow_their_number(spark, monkeypatch):
     monkeypatch.setattr(plan, "ROWS_PER_TASK", 10, raising=False)
     ratings = _ratings(spark, [(u, i, 3.0) for u in range(50) for i in range(4)])
